@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from bankmarts.functions import codes
 from bankmarts.functions.dates import DateLike, TimestampLike, months_back, timestamp_col, year_boundaries
+from bankmarts.functions.money import from_cents, mean_from_cents, to_cents
 from bankmarts.functions.rules import complaint_churn_risk, engagement_status, value_tier
 
 MONEY_SUM = "decimal(28,2)"
@@ -56,21 +57,21 @@ def account_kpis(conti: DataFrame, as_of: DateLike) -> DataFrame:
 
 
 def _transaction_parts() -> list[Column]:
-    """Additive per-account partials of the 12-month transaction KPIs."""
-    amount = F.col("importo")
+    """Additive per-account partials of the 12-month transaction KPIs; amounts in cents."""
+    cents = to_cents(F.col("importo"))
     kind = F.col("tipo_operazione")
     investment = F.col("categoria") == codes.INVESTMENT
     return [
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.when(amount > 0, amount).otherwise(0)).alias("inflow"),
-        F.sum(F.when(amount < 0, amount).otherwise(0)).alias("outflow"),
-        F.sum(amount).alias("net"),
-        F.count(amount).alias("n_amount"),
+        F.sum(F.when(cents > 0, cents).otherwise(0)).alias("inflow"),
+        F.sum(F.when(cents < 0, cents).otherwise(0)).alias("outflow"),
+        F.sum(cents).alias("net"),
+        F.count(cents).alias("n_amount"),
         F.count_if(kind == codes.SALARY).alias("n_salary"),
-        F.sum(F.when(kind == codes.SALARY, amount).otherwise(0)).alias("salary"),
+        F.sum(F.when(kind == codes.SALARY, cents).otherwise(0)).alias("salary"),
         F.count_if(kind == codes.CARD_PAYMENT).alias("n_card"),
         F.count_if(investment).alias("n_investment"),
-        F.sum(F.when(investment, -amount).otherwise(0)).alias("investment"),
+        F.sum(F.when(investment, -cents).otherwise(0)).alias("investment"),
         F.max("data_operazione").alias("last_date"),
     ]
 
@@ -85,7 +86,7 @@ def transaction_kpis(movimenti: DataFrame, conti: DataFrame, as_of: DateLike, mo
     per_account = _window_rows(movimenti, as_of, months).groupBy("conto_id").agg(*_transaction_parts())
 
     def total(name: str) -> Column:
-        return F.sum(name).cast(MONEY_SUM)
+        return from_cents(F.sum(name))
 
     return (
         per_account.join(_owners(conti), "conto_id")
@@ -95,7 +96,7 @@ def transaction_kpis(movimenti: DataFrame, conti: DataFrame, as_of: DateLike, mo
             total("inflow").alias("tot_entrate_12m"),
             total("outflow").alias("tot_uscite_12m"),
             total("net").alias("saldo_netto_12m"),
-            F.try_divide(F.sum("net").cast("double"), F.sum("n_amount").cast("double")).alias("importo_medio"),
+            mean_from_cents(F.sum("net"), F.sum("n_amount")).alias("importo_medio"),
             F.sum("n_salary").alias("num_stipendi"),
             total("salary").alias("tot_stipendi"),
             F.sum("n_card").alias("num_pag_carta"),
@@ -106,6 +107,37 @@ def transaction_kpis(movimenti: DataFrame, conti: DataFrame, as_of: DateLike, mo
     )
 
 
+def transaction_kpi_columns() -> list[Column]:
+    """The 12-month transaction KPIs as aggregates over transaction rows in one grouping step.
+
+    For plans that can aggregate only once, such as a streaming aggregation;
+    :func:`transaction_kpis` computes the same values in two additive steps.
+    """
+    cents = to_cents(F.col("importo"))
+    kind = F.col("tipo_operazione")
+    investment = F.col("categoria") == codes.INVESTMENT
+    return [
+        F.count(F.lit(1)).alias("num_movimenti_12m"),
+        from_cents(F.sum(F.when(cents > 0, cents).otherwise(0))).alias("tot_entrate_12m"),
+        from_cents(F.sum(F.when(cents < 0, cents).otherwise(0))).alias("tot_uscite_12m"),
+        from_cents(F.sum(cents)).alias("saldo_netto_12m"),
+        mean_from_cents(F.sum(cents), F.count(cents)).alias("importo_medio"),
+        F.count_if(kind == codes.SALARY).alias("num_stipendi"),
+        from_cents(F.sum(F.when(kind == codes.SALARY, cents).otherwise(0))).alias("tot_stipendi"),
+        F.count_if(kind == codes.CARD_PAYMENT).alias("num_pag_carta"),
+        F.count_if(investment).alias("num_investimenti"),
+        from_cents(F.sum(F.when(investment, -cents).otherwise(0))).alias("tot_investimenti"),
+        F.max("data_operazione").alias("data_ultimo_movimento"),
+    ]
+
+
+def window_transactions_with_owner(
+    movimenti: DataFrame, conti: DataFrame, as_of: DateLike, months: int = 12
+) -> DataFrame:
+    """Transactions in the trailing window joined to their account's owner (``cliente_id``)."""
+    return _window_rows(movimenti, as_of, months).join(_owners(conti), "conto_id")
+
+
 def complaint_kpis(reclami: DataFrame) -> DataFrame:
     """Per customer found in ``reclami``: complaint counts, refunds and satisfaction, all history.
 
@@ -138,14 +170,14 @@ def customer_category_spend(
         (F.col("stato") == codes.TRANSACTION_COMPLETED) & (F.col("importo") < 0)
     )
     per_account = spending.groupBy("conto_id", "categoria").agg(
-        F.sum(-F.col("importo")).alias("spent"),
+        F.sum(-to_cents(F.col("importo"))).alias("spent"),
         F.count(F.lit(1)).alias("n"),
     )
     return (
         per_account.join(_owners(conti), "conto_id")
         .groupBy("cliente_id", "categoria")
         .agg(
-            F.sum("spent").cast(MONEY_SUM).alias("tot_speso"),
+            from_cents(F.sum("spent")).alias("tot_speso"),
             F.sum("n").alias("num_movimenti"),
         )
     )

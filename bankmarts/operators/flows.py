@@ -14,7 +14,8 @@ transaction rows, they aggregate in three additive steps:
 2. per (month, attribute, customer) after joining the account dimension;
 3. per (month, attribute), where each input row is one distinct customer.
 
-Means are computed once, at the end, from exact decimal sums and counts.
+Amounts are summed as whole cents (see :mod:`bankmarts.functions.money`) and
+means are computed once, at the end, from the exact totals and counts.
 """
 
 from __future__ import annotations
@@ -26,8 +27,7 @@ from pyspark.sql import functions as F
 
 from bankmarts.functions import codes
 from bankmarts.functions.dates import TimestampLike, month_number, timestamp_col, year_number
-
-MONEY_SUM = "decimal(28,2)"
+from bankmarts.functions.money import from_cents, mean_from_cents, to_cents
 
 ENRICHED_COLUMNS = (
     "movimento_id", "data_operazione", "tipo_operazione", "categoria", "canale", "importo", "stato",
@@ -82,18 +82,18 @@ def enriched_transactions(movimenti: DataFrame, conti: DataFrame, clienti: DataF
     return completed(movimenti).join(account_dimension(conti, clienti), "conto_id").select(*ENRICHED_COLUMNS)
 
 
-def _flow_parts() -> list[Column]:
-    """Additive partials of the flow measures over transaction rows."""
-    amount = F.col("importo")
+def flow_parts() -> list[Column]:
+    """Additive partials of the flow measures over transaction rows; amounts in cents."""
+    cents = to_cents(F.col("importo"))
     kind = F.col("tipo_operazione")
     channel = F.col("canale")
     return [
         F.count(F.lit(1)).alias("n"),
-        F.count(amount).alias("n_amount"),
-        F.sum(F.when(amount > 0, amount).otherwise(0)).alias("inflow"),
-        F.sum(F.when(amount < 0, amount).otherwise(0)).alias("outflow"),
-        F.sum(amount).alias("net"),
-        F.sum(F.abs(amount)).alias("abs_sum"),
+        F.count(cents).alias("n_amount"),
+        F.sum(F.when(cents > 0, cents).otherwise(0)).alias("inflow"),
+        F.sum(F.when(cents < 0, cents).otherwise(0)).alias("outflow"),
+        F.sum(cents).alias("net"),
+        F.sum(F.abs(cents)).alias("abs_sum"),
         *(F.count_if(kind == code).alias(f"p_{name}") for name, code in TYPE_COUNTS),
         *(F.count_if(channel == code).alias(f"p_{name}") for name, code in CHANNEL_COUNTS),
         F.count_if(channel.isin(*codes.DIGITAL_CHANNELS)).alias("n_digital"),
@@ -115,14 +115,14 @@ def _merge_parts() -> list[Column]:
 def _finish(customers: Column) -> list[Column]:
     """Final flow measures from merged partials; ``customers`` counts distinct customers."""
     def mean(total: str) -> Column:
-        return F.try_divide(F.sum(total).cast("double"), F.sum("n_amount").cast("double"))
+        return mean_from_cents(F.sum(total), F.sum("n_amount"))
 
     return [
         F.sum("n").alias("num_movimenti"),
         customers.alias("num_clienti_attivi"),
-        F.sum("inflow").cast(MONEY_SUM).alias("tot_entrate"),
-        F.sum("outflow").cast(MONEY_SUM).alias("tot_uscite"),
-        F.sum("net").cast(MONEY_SUM).alias("flusso_netto"),
+        from_cents(F.sum("inflow")).alias("tot_entrate"),
+        from_cents(F.sum("outflow")).alias("tot_uscite"),
+        from_cents(F.sum("net")).alias("flusso_netto"),
         mean("net").alias("importo_medio"),
         mean("abs_sum").alias("valore_assoluto_medio"),
         *(F.sum(f"p_{name}").alias(name) for name, _ in TYPE_COUNTS),
@@ -137,7 +137,7 @@ def _time_keys(by_year: bool) -> list[Column]:
     return [year_number(date).alias("anno"), *keys] if by_year else keys
 
 
-def _summarise(per_customer: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def summarise_customer_partials(per_customer: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Step 3: one row per group from rows that are each one distinct customer of a group."""
     return (
         per_customer.groupBy(*keys)
@@ -158,9 +158,9 @@ def flows_from_enriched(
     per_customer = (
         enriched.select(*_time_keys(by_year), attribute, "cliente_id", "importo", "tipo_operazione", "canale")
         .groupBy(*keys, "cliente_id")
-        .agg(*_flow_parts())
+        .agg(*flow_parts())
     )
-    return _summarise(per_customer, keys, measures)
+    return summarise_customer_partials(per_customer, keys, measures)
 
 
 def flows_from_raw(
@@ -183,7 +183,7 @@ def flows_from_raw(
         completed(movimenti)
         .select("conto_id", *_time_keys(by_year), "importo", "tipo_operazione", "canale")
         .groupBy("conto_id", *time_keys)
-        .agg(*_flow_parts())
+        .agg(*flow_parts())
     )
     accounts = account_dimension(conti, clienti).select("conto_id", "cliente_id", attribute)
     per_customer = (
@@ -191,7 +191,7 @@ def flows_from_raw(
         .groupBy(*keys, "cliente_id")
         .agg(*_merge_parts())
     )
-    return _summarise(per_customer, keys, measures)
+    return summarise_customer_partials(per_customer, keys, measures)
 
 
 def monthly_segment_flows(enriched: DataFrame, loaded_at: TimestampLike) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bankmarts.operators import customers, flows, packages, quality
 from bankmarts.plans import refresh
 from bankmarts.session import fresh_folder
+from bankmarts.streaming import marts
 from bankmarts.sources.raw import RawTables, read_raw_tables, read_table, write_table
 
 AS_OF_SETTING = "spark.bankmarts.asOf"
@@ -298,3 +299,36 @@ def code_value_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Stored values of the coded columns, their counts and whether the marts know them."""
     raw = _raw(spark, raw_dir)
     return quality.code_value_profile(_tables(raw, "clienti", "conti", "movimenti", "reclami"))
+
+
+# Streams: each reads the transaction file of ``raw_dir`` as a stream, runs
+# until every available file is processed, and returns the stored result.
+
+TRANSACTION_FILES = "movimenti*.parquet"
+
+
+def streaming_enriched_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Append arriving completed transactions, enriched, to a table; return the table."""
+    raw = _raw(spark, raw_dir)
+    folders = marts.StreamFolders(fresh_folder(spark, "enriched-stream"))
+    stream = marts.read_transaction_stream(spark, raw_dir, TRANSACTION_FILES)
+    marts.stream_enriched_transactions(stream, raw.conti, raw.clienti, folders).awaitTermination()
+    return marts.read_enriched_output(spark, folders)
+
+
+def streaming_transaction_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Upsert per-customer 12-month KPIs as transactions arrive; return the table."""
+    raw = _raw(spark, raw_dir)
+    folders = marts.StreamFolders(fresh_folder(spark, "kpi-stream"))
+    stream = marts.read_transaction_stream(spark, raw_dir, TRANSACTION_FILES)
+    marts.stream_transaction_kpis(stream, raw.conti, run_as_of(spark), folders).awaitTermination()
+    return marts.read_transaction_kpis(spark, folders)
+
+
+def streaming_monthly_segment_flows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Keep the monthly segment flow mart current as transactions arrive; return the mart."""
+    raw = _raw(spark, raw_dir)
+    folders = marts.StreamFolders(fresh_folder(spark, "flow-stream"))
+    stream = marts.read_transaction_stream(spark, raw_dir, TRANSACTION_FILES)
+    marts.stream_monthly_segment_flows(stream, raw.conti, raw.clienti, folders).awaitTermination()
+    return marts.read_monthly_segment_flows(spark, folders)

@@ -1,0 +1,49 @@
+"""An upsert table kept as a log of per-batch changes.
+
+A streaming aggregation in update mode emits, for each micro-batch, the new
+values of the keys that changed.  Each batch's rows are written to their own
+folder ``batch_id=N`` with an overwrite, so replaying a batch after a failure
+rewrites the same folder with the same rows: the table is exactly-once
+without a transactional format.  The current table is, for each key, the row
+of the latest batch.  Writes cost the size of the change, not of the table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.errors import AnalysisException
+
+BATCH = "batch_id"
+
+
+def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Store the rows of one micro-batch, replacing any earlier attempt of the same batch."""
+    rows.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{BATCH}={batch_id}")
+
+
+def read_log(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Every stored batch, with its ``batch_id``; empty with ``schema`` before the first batch."""
+    try:
+        return spark.read.parquet(folder)
+    except AnalysisException:
+        return spark.createDataFrame([], StructType([*schema.fields, StructField(BATCH, IntegerType())]))
+
+
+def latest_rows(spark: SparkSession, folder: str, keys: list[str], schema: StructType) -> DataFrame:
+    """The current table: for each key (NULL being a key of its own), its latest row."""
+    log = read_log(spark, folder, schema)
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc(BATCH))
+    return (
+        log.withColumn("_rank", F.row_number().over(newest_first))
+        .filter(F.col("_rank") == 1)
+        .select(*schema.fieldNames())
+    )
+
+
+def latest_batch(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows of the latest stored batch, for tables rewritten whole at every batch."""
+    log = read_log(spark, folder, schema)
+    newest = log.agg(F.max(BATCH).alias("_newest"))
+    return log.join(newest, log[BATCH] == newest["_newest"]).select(*schema.fieldNames())

@@ -25,7 +25,8 @@ BATCH_QUERIES = [
     "recurring_revenue", "churn_rate", "complaints_per_customer", "acceptance_rate", "refresh_customer_360",
     "refresh_package_performance", "refresh_monthly_segment_flows", "refresh_all_marts", "layer_row_counts",
     "raw_table_profile", "referential_integrity", "orphan_transactions", "customers_without_accounts",
-    "duplicate_transactions", "code_value_profile",
+    "duplicate_transactions", "code_value_profile", "streaming_monthly_segment_flows",
+    "streaming_enriched_transactions", "streaming_transaction_kpis",
 ]
 
 
