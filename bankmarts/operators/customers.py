@@ -76,20 +76,13 @@ def _transaction_parts() -> list[Column]:
     ]
 
 
-def transaction_kpis(movimenti: DataFrame, conti: DataFrame, as_of: DateLike, months: int = 12) -> DataFrame:
-    """Per customer: trailing-window cash flow of transactions of any status.
-
-    Transactions reach their customer through the account; NULL or unknown
-    accounts drop.  Outflows stay negative; ``tot_investimenti`` is minus the
-    sum of investment amounts, so an investment inflow lowers it.
-    """
-    per_account = _window_rows(movimenti, as_of, months).groupBy("conto_id").agg(*_transaction_parts())
-
+def _kpis_from_parts(parts: DataFrame, conti: DataFrame) -> DataFrame:
+    """Per-customer transaction KPIs from additive partials keyed by account (and possibly more)."""
     def total(name: str) -> Column:
         return from_cents(F.sum(name))
 
     return (
-        per_account.join(_owners(conti), "conto_id")
+        parts.join(_owners(conti), "conto_id")
         .groupBy("cliente_id")
         .agg(
             F.sum("n").alias("num_movimenti_12m"),
@@ -107,6 +100,44 @@ def transaction_kpis(movimenti: DataFrame, conti: DataFrame, as_of: DateLike, mo
     )
 
 
+def transaction_kpis(movimenti: DataFrame, conti: DataFrame, as_of: DateLike, months: int = 12) -> DataFrame:
+    """Per customer: trailing-window cash flow of transactions of any status.
+
+    Transactions reach their customer through the account; NULL or unknown
+    accounts drop.  Outflows stay negative; ``tot_investimenti`` is minus the
+    sum of investment amounts, so an investment inflow lowers it.
+    """
+    per_account = _window_rows(movimenti, as_of, months).groupBy("conto_id").agg(*_transaction_parts())
+    return _kpis_from_parts(per_account, conti)
+
+
+def window_activity(movimenti: DataFrame, as_of: DateLike, months: int = 12) -> DataFrame:
+    """Per (account, category): trailing-window partials of the transaction KPIs and of completed spending.
+
+    The customer refresh needs both the KPIs (all statuses) and the top
+    spending category (completed outflows).  Storing this one aggregate (with
+    ``checkpoint``) and deriving both from it reads the transaction table once
+    instead of twice.  In a single lazy plan the two uses prune different
+    columns, so Spark would not share it; there the separate functions are better.
+    """
+    cents = to_cents(F.col("importo"))
+    spend = (F.col("stato") == codes.TRANSACTION_COMPLETED) & (cents < 0)
+    return (
+        _window_rows(movimenti, as_of, months)
+        .groupBy("conto_id", "categoria")
+        .agg(
+            *_transaction_parts(),
+            F.sum(F.when(spend, -cents)).alias("spent"),
+            F.count_if(spend).alias("n_spent"),
+        )
+    )
+
+
+def transaction_kpis_from_activity(activity: DataFrame, conti: DataFrame) -> DataFrame:
+    """:func:`transaction_kpis` from :func:`window_activity`."""
+    return _kpis_from_parts(activity, conti)
+
+
 def transaction_kpi_columns() -> list[Column]:
     """The 12-month transaction KPIs as aggregates over transaction rows in one grouping step.
 
@@ -159,12 +190,34 @@ def complaint_kpis(reclami: DataFrame) -> DataFrame:
     )
 
 
+def _spend_from_parts(parts: DataFrame, conti: DataFrame) -> DataFrame:
+    """Per (customer, category) spending from per-(account, category) partials ``spent`` and ``n``."""
+    return (
+        parts.join(_owners(conti), "conto_id")
+        .groupBy("cliente_id", "categoria")
+        .agg(
+            from_cents(F.sum("spent")).alias("tot_speso"),
+            F.sum("n").alias("num_movimenti"),
+        )
+    )
+
+
+def _top_category(spend: DataFrame) -> DataFrame:
+    order = Window.partitionBy("cliente_id").orderBy(F.desc("tot_speso"), F.asc_nulls_last("categoria"))
+    return (
+        spend.withColumn("rn", F.row_number().over(order))
+        .filter(F.col("rn") == 1)
+        .select("cliente_id", F.col("categoria").alias("categoria_top"), "tot_speso")
+    )
+
+
 def customer_category_spend(
     movimenti: DataFrame, conti: DataFrame, as_of: DateLike, months: int = 12
 ) -> DataFrame:
     """Per customer and category: completed outflows in the trailing window.
 
     ``tot_speso`` is positive; a NULL category is a category of its own.
+    Status and sign filters reach the scan, before the per-account aggregate.
     """
     spending = _window_rows(movimenti, as_of, months).filter(
         (F.col("stato") == codes.TRANSACTION_COMPLETED) & (F.col("importo") < 0)
@@ -173,14 +226,7 @@ def customer_category_spend(
         F.sum(-to_cents(F.col("importo"))).alias("spent"),
         F.count(F.lit(1)).alias("n"),
     )
-    return (
-        per_account.join(_owners(conti), "conto_id")
-        .groupBy("cliente_id", "categoria")
-        .agg(
-            from_cents(F.sum("spent")).alias("tot_speso"),
-            F.sum("n").alias("num_movimenti"),
-        )
-    )
+    return _spend_from_parts(per_account, conti)
 
 
 def top_spend_category(movimenti: DataFrame, conti: DataFrame, as_of: DateLike, months: int = 12) -> DataFrame:
@@ -190,13 +236,15 @@ def top_spend_category(movimenti: DataFrame, conti: DataFrame, as_of: DateLike,
     result is deterministic.  The rank-then-filter shape lets Catalyst insert
     a per-partition group limit before the shuffle.
     """
-    spend = customer_category_spend(movimenti, conti, as_of, months)
-    order = Window.partitionBy("cliente_id").orderBy(F.desc("tot_speso"), F.asc_nulls_last("categoria"))
-    return (
-        spend.withColumn("rn", F.row_number().over(order))
-        .filter(F.col("rn") == 1)
-        .select("cliente_id", F.col("categoria").alias("categoria_top"), "tot_speso")
+    return _top_category(customer_category_spend(movimenti, conti, as_of, months))
+
+
+def top_spend_category_from_activity(activity: DataFrame, conti: DataFrame) -> DataFrame:
+    """:func:`top_spend_category` from :func:`window_activity`."""
+    parts = activity.filter(F.col("n_spent") > 0).select(
+        "conto_id", "categoria", "spent", F.col("n_spent").alias("n")
     )
+    return _top_category(_spend_from_parts(parts, conti))
 
 
 CUSTOMER_360_COLUMNS = (
@@ -287,7 +335,14 @@ def build_customer_360(
     as_of: DateLike,
     loaded_at: TimestampLike,
 ) -> DataFrame:
-    """The customer 360 mart straight from the raw tables, as one lazy plan."""
+    """The customer 360 mart straight from the raw tables, as one lazy plan.
+
+    The transaction KPIs and the top category are planned separately, so each
+    scan of the transaction table reads only its own columns and the spending
+    branch takes its status and sign filters down to the scan.  (Refreshes,
+    which store their staging tables, instead materialise one shared pass:
+    see :func:`window_activity`.)
+    """
     return customer_360(
         clienti,
         pacchetti,

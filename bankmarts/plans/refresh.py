@@ -22,11 +22,13 @@ from bankmarts.operators.customers import (
     account_kpis,
     complaint_kpis,
     customer_360,
-    top_spend_category,
-    transaction_kpis,
+    top_spend_category_from_activity,
+    transaction_kpis_from_activity,
+    window_activity,
 )
 from bankmarts.operators.flows import enriched_transactions, monthly_segment_flows
 from bankmarts.operators.packages import package_complaint_kpis, package_customer_kpis, package_performance
+from bankmarts.session import checkpoint_dir
 from bankmarts.sources.raw import RawTables, read_table, write_table
 
 CUSTOMER_TABLES = (
@@ -56,9 +58,13 @@ def refresh_customers(
     loaded_at = resolve_loaded_at(loaded_at)
     spark = raw.clienti.sparkSession
     write_table(account_kpis(raw.conti, as_of), target, "stg_cliente_conti")
-    write_table(transaction_kpis(raw.movimenti, raw.conti, as_of), target, "stg_cliente_movimenti")
+    checkpoint_dir(spark)
+    # One pass over the transaction window feeds both transaction staging tables;
+    # the checkpoint stores it in shared storage and cuts the lineage there.
+    activity = window_activity(raw.movimenti, as_of).checkpoint()
+    write_table(transaction_kpis_from_activity(activity, raw.conti), target, "stg_cliente_movimenti")
     write_table(complaint_kpis(raw.reclami), target, "stg_cliente_reclami")
-    write_table(top_spend_category(raw.movimenti, raw.conti, as_of), target, "stg_cliente_categoria_spesa")
+    write_table(top_spend_category_from_activity(activity, raw.conti), target, "stg_cliente_categoria_spesa")
     mart = customer_360(
         raw.clienti,
         raw.pacchetti,
