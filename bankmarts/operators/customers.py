@@ -407,6 +407,27 @@ def customer_engagement(
     )
 
 
+def customer_classes(
+    clienti: DataFrame, conti: DataFrame, movimenti: DataFrame, reclami: DataFrame, as_of: DateLike
+) -> DataFrame:
+    """Each customer's identity, assets and its three classes, without the other 360 KPIs.
+
+    The same values as in :func:`customer_360` for these columns, from a
+    lighter plan: no account KPIs, no spending categories.  Feeds the customer
+    reports (top customers, class matrix).
+    """
+    engagement = customer_engagement(clienti, conti, movimenti, as_of)
+    risk = customer_churn_risk(clienti, reclami)
+    return (
+        clienti.select(
+            "cliente_id", "nome", "cognome", "segmento", F.col("stato").alias("stato_cliente"), "aum",
+            value_tier("aum").alias("value_tier"),
+        )
+        .join(engagement, "cliente_id")
+        .join(risk, "cliente_id")
+    )
+
+
 def top_customers(customers: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` customers with the largest assets, NULL assets last, in descending order.
 

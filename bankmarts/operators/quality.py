@@ -89,12 +89,29 @@ def referential_integrity(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def orphan_transactions(movimenti: DataFrame, conti: DataFrame) -> DataFrame:
+def unknown_account_ids(movimenti: DataFrame, conti: DataFrame) -> DataFrame:
+    """Distinct non-NULL account ids of transactions that match no account.
+
+    Only the id column of the transactions is read and reduced to distinct
+    values (with partial aggregation) before it meets the accounts.
+    """
+    ids = movimenti.select("conto_id").filter(F.col("conto_id").isNotNull()).distinct()
+    return ids.join(conti.select("conto_id"), "conto_id", "left_anti")
+
+
+def orphan_transactions(
+    movimenti: DataFrame, conti: DataFrame, unknown_ids: DataFrame | None = None
+) -> DataFrame:
     """Transactions whose account is NULL or unknown, any status and date, unchanged.
 
-    A left anti join keeps rows with a NULL key, since NULL matches nothing.
+    Rows are found by matching the (usually few) unknown account ids, so the
+    transaction table itself need not be shuffled when those ids are small
+    enough to broadcast; pass ``unknown_ids`` (from :func:`unknown_account_ids`,
+    broadcast or not) to choose.
     """
-    return movimenti.join(conti.select("conto_id"), "conto_id", "left_anti").select(*movimenti.columns)
+    ids = unknown_account_ids(movimenti, conti) if unknown_ids is None else unknown_ids
+    flagged = movimenti.join(ids.select("conto_id", F.lit(True).alias("_unknown")), "conto_id", "left")
+    return flagged.filter(F.col("conto_id").isNull() | F.col("_unknown")).select(*movimenti.columns)
 
 
 def customers_without_accounts(clienti: DataFrame, conti: DataFrame) -> DataFrame:

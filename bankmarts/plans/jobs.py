@@ -21,10 +21,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from bankmarts.operators import customers, flows, packages, quality
-from bankmarts.plans import refresh
+from bankmarts.plans import quarantine, refresh
 from bankmarts.session import fresh_folder
 from bankmarts.streaming import marts
-from bankmarts.sources.raw import RawTables, read_raw_tables, read_table, write_table
+from bankmarts.sources.raw import RawTables, read_raw_tables
 
 AS_OF_SETTING = "spark.bankmarts.asOf"
 LOADED_AT_SETTING = "spark.bankmarts.loadedAt"
@@ -115,19 +115,24 @@ def engagement_status(spark: SparkSession, raw_dir: str) -> DataFrame:
     return customers.customer_engagement(raw.clienti, raw.conti, raw.movimenti, run_as_of(spark))
 
 
+def _customer_classes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = _raw(spark, raw_dir)
+    return customers.customer_classes(raw.clienti, raw.conti, raw.movimenti, raw.reclami, run_as_of(spark))
+
+
 def top_customers_per_segment(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The ten customers with the largest assets in each segment, ties kept."""
-    return customers.top_customers_per_segment(customer_360(spark, raw_dir))
+    return customers.top_customers_per_segment(_customer_classes(spark, raw_dir))
 
 
 def customer_class_matrix(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Customers and assets per combination of the three customer classes."""
-    return customers.customer_class_matrix(customer_360(spark, raw_dir))
+    return customers.customer_class_matrix(_customer_classes(spark, raw_dir))
 
 
 def top_customers_by_aum(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The ten customers with the largest assets."""
-    return customers.top_customers(customer_360(spark, raw_dir))
+    return customers.top_customers(_customer_classes(spark, raw_dir))
 
 
 # Transactions and monthly flows.
@@ -280,8 +285,7 @@ def orphan_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Write the transactions without a known account to a quarantine table; return it."""
     raw = _raw(spark, raw_dir)
     target = fresh_folder(spark, "quarantine")
-    write_table(quality.orphan_transactions(raw.movimenti, raw.conti), target, "movimenti_orfani")
-    return read_table(spark, target, "movimenti_orfani")
+    return quarantine.quarantine_orphan_transactions(raw.movimenti, raw.conti, target)
 
 
 def customers_without_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
