@@ -112,25 +112,35 @@ def _merge_parts() -> list[Column]:
     return [F.sum(name).alias(name) for name in _PART_NAMES]
 
 
-def _finish(customers: Column) -> list[Column]:
-    """Final flow measures from merged partials; ``customers`` counts distinct customers."""
-    def mean(total: str) -> Column:
-        return mean_from_cents(F.sum(total), F.sum("n_amount"))
+def _measures(total, customers: Column) -> list[Column]:
+    """Final flow measures; ``total(name)`` is the group's merged partial ``name``."""
+    def mean(name: str) -> Column:
+        return mean_from_cents(total(name), total("n_amount"))
 
     return [
-        F.sum("n").alias("num_movimenti"),
+        total("n").alias("num_movimenti"),
         customers.alias("num_clienti_attivi"),
-        from_cents(F.sum("inflow")).alias("tot_entrate"),
-        from_cents(F.sum("outflow")).alias("tot_uscite"),
-        from_cents(F.sum("net")).alias("flusso_netto"),
+        from_cents(total("inflow")).alias("tot_entrate"),
+        from_cents(total("outflow")).alias("tot_uscite"),
+        from_cents(total("net")).alias("flusso_netto"),
         mean("net").alias("importo_medio"),
         mean("abs_sum").alias("valore_assoluto_medio"),
-        *(F.sum(f"p_{name}").alias(name) for name, _ in TYPE_COUNTS),
-        *(F.sum(f"p_{name}").alias(name) for name, _ in CHANNEL_COUNTS),
-        F.try_divide(F.sum("n_digital").cast("double"), F.sum("n").cast("double")).alias("pct_digitale"),
+        *(total(f"p_{name}").alias(name) for name, _ in TYPE_COUNTS),
+        *(total(f"p_{name}").alias(name) for name, _ in CHANNEL_COUNTS),
+        F.try_divide(total("n_digital").cast("double"), total("n").cast("double")).alias("pct_digitale"),
     ]
 
 
+def _finish(customers: Column) -> list[Column]:
+    """Final flow measures as aggregates over partial rows; ``customers`` counts distinct customers."""
+    return _measures(F.sum, customers)
+
+
+def finish_group_partials(groups: DataFrame, keys: Sequence[str], customers: str = "customers") -> DataFrame:
+    """Final flow measures from rows that already hold one group's merged partials and customer count."""
+    return groups.select(*keys, *_measures(F.col, F.col(customers)))
+
+
 def _time_keys(by_year: bool) -> list[Column]:
     date = F.col("data_operazione")
     keys = [month_number(date).alias("mese")]

@@ -334,5 +334,6 @@ def streaming_monthly_segment_flows(spark: SparkSession, raw_dir: str) -> DataFr
     raw = _raw(spark, raw_dir)
     folders = marts.StreamFolders(fresh_folder(spark, "flow-stream"))
     stream = marts.read_transaction_stream(spark, raw_dir, TRANSACTION_FILES)
-    marts.stream_monthly_segment_flows(stream, raw.conti, raw.clienti, folders).awaitTermination()
+    for query in marts.stream_monthly_segment_flows(stream, raw.conti, raw.clienti, folders):
+        query.awaitTermination()
     return marts.read_monthly_segment_flows(spark, folders)

@@ -40,10 +40,3 @@ def latest_rows(spark: SparkSession, folder: str, keys: list[str], schema: Struc
         .filter(F.col("_rank") == 1)
         .select(*schema.fieldNames())
     )
-
-
-def latest_batch(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The rows of the latest stored batch, for tables rewritten whole at every batch."""
-    log = read_log(spark, folder, schema)
-    newest = log.agg(F.max(BATCH).alias("_newest"))
-    return log.join(newest, log[BATCH] == newest["_newest"]).select(*schema.fieldNames())

@@ -10,7 +10,8 @@ so a stopped stream restarts where it left off:
 * the per-customer 12-month KPIs and the monthly segment flows are streaming
   aggregations whose state Spark keeps in its state store; each batch's
   changed rows go to a change log (see :mod:`bankmarts.streaming.changelog`),
-  which a replayed batch overwrites rather than duplicates.
+  which a replayed batch overwrites rather than duplicates.  A batch costs
+  the size of the batch and of the groups it changes, not of the history.
 
 No watermark is set: late, out-of-order and future-dated transactions must
 all count, so no group is ever final.  State is bounded by the number of
@@ -30,19 +31,11 @@ from bankmarts.functions.dates import DateLike, month_number
 from bankmarts.operators import flows
 from bankmarts.operators.customers import transaction_kpi_columns, window_transactions_with_owner
 from bankmarts.sources.raw import read_table, write_table
-from bankmarts.sources.schemas import CLIENTI, MOVIMENTI
-from bankmarts.streaming.changelog import latest_batch, latest_rows, write_batch
+from bankmarts.sources.schemas import MOVIMENTI
+from bankmarts.streaming.changelog import latest_rows, write_batch
 
 MONEY_SUM = "decimal(28,2)"
 
-ENRICHED_SCHEMA = StructType(
-    [
-        *MOVIMENTI.fields,
-        *(f for f in CLIENTI.fields if f.name in ("cliente_id", "segmento", "regione", "pacchetto_id")),
-    ]
-)
-
-
 def read_transaction_stream(
     spark: SparkSession,
     folder: str,
@@ -76,10 +69,6 @@ class StreamFolders:
     def output(self) -> str:
         return f"{self.root}/data"
 
-    @property
-    def mart(self) -> str:
-        return f"{self.root}/mart"
-
     @property
     def dimension(self) -> str:
         return f"{self.root}/_dimension"
@@ -169,7 +158,18 @@ def read_transaction_kpis(spark: SparkSession, folders: StreamFolders) -> DataFr
     return latest_rows(spark, folders.output, ["cliente_id"], KPI_SCHEMA)
 
 
-_FLOW_KEYS = ["mese", "segmento", "cliente_id"]
+_GROUP_KEYS = ["mese", "segmento"]
+
+
+def _flow_rows(stream: DataFrame, accounts: DataFrame) -> DataFrame:
+    return (
+        flows.completed(stream)
+        .join(accounts, "conto_id")
+        .select(
+            month_number(F.col("data_operazione")).alias("mese"), "segmento", "cliente_id",
+            "importo", "tipo_operazione", "canale",
+        )
+    )
 
 
 def stream_monthly_segment_flows(
@@ -178,44 +178,56 @@ def stream_monthly_segment_flows(
     clienti: DataFrame,
     folders: StreamFolders,
     trigger: dict | None = None,
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Keep the monthly segment flow mart current while transactions arrive.
 
-    The streaming state holds additive partials per (month, segment,
-    customer).  After each batch the changed partials are logged and the mart
-    is rebuilt from the log, one row per (month, segment), with an exact count
-    of distinct customers.
+    Two stateful queries over the same arriving rows, each emitting after
+    every batch only the (month, segment) groups it changed:
+
+    * additive partials of every measure, per (month, segment);
+    * distinct customers: a streaming de-duplication of (month, segment,
+      customer) followed by a count per (month, segment).
+
+    Both outputs are as small as the number of groups, and the state is held
+    in the state store, so the cost of a batch does not grow with history.
+    :func:`read_monthly_segment_flows` joins the latest rows of both.
     """
-    spark = stream.sparkSession
     accounts = _stored_dimension(conti, clienti, folders.dimension).select("conto_id", "cliente_id", "segmento")
-    partials = (
-        flows.completed(stream)
-        .join(accounts, "conto_id")
-        .select(
-            month_number(F.col("data_operazione")).alias("mese"), "segmento", "cliente_id",
-            "importo", "tipo_operazione", "canale",
-        )
-        .groupBy(*_FLOW_KEYS)
-        .agg(*flows.flow_parts())
+    rows = _flow_rows(stream, accounts)
+    measures = rows.groupBy(*_GROUP_KEYS).agg(*flows.flow_parts())
+    customers = (
+        rows.select(*_GROUP_KEYS, "cliente_id")
+        .dropDuplicates()
+        .groupBy(*_GROUP_KEYS)
+        .agg(F.count(F.lit(1)).alias("customers"))
     )
-    log = f"{folders.root}/partials"
+    started = []
+    for name, frame in (("measures", measures), ("customers", customers)):
+        log = f"{folders.root}/{name}"
 
-    def update_mart(changed: DataFrame, batch_id: int) -> None:
-        write_batch(changed, log, batch_id)
-        current = latest_rows(spark, log, _FLOW_KEYS, changed.schema)
-        mart = flows.summarise_customer_partials(current, ["mese", "segmento"], flows.FLOW_MEASURES)
-        write_batch(mart, folders.mart, batch_id)
+        def upsert(changed: DataFrame, batch_id: int, log: str = log) -> None:
+            write_batch(changed, log, batch_id)
 
-    writer = (
-        partials.writeStream.outputMode("update")
-        .option("checkpointLocation", folders.checkpoint)
-        .foreachBatch(update_mart)
-    )
-    return _start(writer, trigger)
+        writer = (
+            frame.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{folders.checkpoint}/{name}")
+            .foreachBatch(upsert)
+        )
+        started.append(_start(writer, trigger))
+    return started
 
 
 def read_monthly_segment_flows(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """The monthly segment flow mart as rebuilt after the last committed batch."""
-    enriched = spark.createDataFrame([], ENRICHED_SCHEMA)
-    schema = flows.flows_from_enriched(enriched, "segmento").schema
-    return latest_batch(spark, folders.mart, schema)
+    """The monthly segment flow mart as of the last committed batches of both queries."""
+    rows = _flow_rows(
+        spark.createDataFrame([], MOVIMENTI),
+        spark.createDataFrame([], "conto_id bigint, cliente_id bigint, segmento string"),
+    )
+    measure_schema = rows.groupBy(*_GROUP_KEYS).agg(*flows.flow_parts()).schema
+    count_schema = StructType([*measure_schema.fields[:2]]).add("customers", "long")
+    measures = latest_rows(spark, f"{folders.root}/measures", _GROUP_KEYS, measure_schema)
+    counts = latest_rows(spark, f"{folders.root}/customers", _GROUP_KEYS, count_schema).select(
+        F.col("mese").alias("c_mese"), F.col("segmento").alias("c_segmento"), "customers"
+    )
+    same_group = F.col("mese").eqNullSafe(F.col("c_mese")) & F.col("segmento").eqNullSafe(F.col("c_segmento"))
+    return flows.finish_group_partials(measures.join(counts, same_group, "left"), _GROUP_KEYS)

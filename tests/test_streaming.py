@@ -34,12 +34,12 @@ def land(folder: Path, source: str, parts: range) -> None:
 
 def drop_last_commit(folders: marts.StreamFolders) -> None:
     """Forget that the last batch was committed, as if the run died just before the commit."""
-    commits = Path(folders.checkpoint) / "commits"
-    last = max((p for p in commits.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
-    os.remove(last)
-    checksum = commits / f".{last.name}.crc"
-    if checksum.exists():
-        os.remove(checksum)
+    for commits in Path(folders.checkpoint).glob("**/commits"):
+        last = max((p for p in commits.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+        os.remove(last)
+        checksum = commits / f".{last.name}.crc"
+        if checksum.exists():
+            os.remove(checksum)
 
 
 @pytest.fixture()
@@ -50,8 +50,9 @@ def landing(scratch):
 
 
 def run(start, *args):
-    query = start(*args, trigger={"availableNow": True})
-    query.awaitTermination()
+    started = start(*args, trigger={"availableNow": True})
+    for query in started if isinstance(started, list) else [started]:
+        query.awaitTermination()
 
 
 def test_streamed_kpis_survive_restart_and_replay(spark, scratch, landing):
