@@ -115,8 +115,13 @@ def orphan_transactions(
 
 
 def customers_without_accounts(clienti: DataFrame, conti: DataFrame) -> DataFrame:
-    """Customers that own no account; accounts with a NULL owner match nobody."""
-    return clienti.join(conti.select("cliente_id"), "cliente_id", "left_anti").select(
+    """Customers that own no account; accounts with a NULL owner match nobody.
+
+    Owners are reduced to distinct ids (partial aggregation) before the anti
+    join, so a customer with many accounts sends one row, not many.
+    """
+    owners = conti.select("cliente_id").filter(F.col("cliente_id").isNotNull()).distinct()
+    return clienti.join(owners, "cliente_id", "left_anti").select(
         "cliente_id", "stato", "segmento", "data_apertura"
     )
 

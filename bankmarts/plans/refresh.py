@@ -6,7 +6,8 @@ read back.  Reading back cuts the lineage at a stored table in shared
 storage: if executors are lost while the mart is built, Spark recomputes from
 the staging files, not from the raw transactions.  Every write replaces the
 whole table, so rerunning after a stop at any point converges to the tables
-of an uninterrupted run, and a smaller input leaves no stale rows.
+of an uninterrupted run, and a smaller input leaves no stale rows.  A target
+is a folder (Parquet) or a :class:`~bankmarts.sources.raw.CatalogTables`.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from bankmarts.operators.customers import (
 from bankmarts.operators.flows import enriched_transactions, monthly_segment_flows
 from bankmarts.operators.packages import package_complaint_kpis, package_customer_kpis, package_performance
 from bankmarts.session import checkpoint_dir
-from bankmarts.sources.raw import RawTables, read_table, write_table
+from bankmarts.sources.raw import RawTables, Target, read_table, write_table
 
 CUSTOMER_TABLES = (
     "stg_cliente_conti",
@@ -45,7 +46,7 @@ ALL_TABLES = CUSTOMER_TABLES + PACKAGE_TABLES + MONTHLY_TABLES
 
 def refresh_customers(
     raw: RawTables,
-    target: str,
+    target: Target,
     as_of: dt.date | str | None = None,
     loaded_at: dt.datetime | str | None = None,
 ) -> DataFrame:
@@ -81,7 +82,7 @@ def refresh_customers(
 
 def refresh_packages(
     raw: RawTables,
-    target: str,
+    target: Target,
     as_of: dt.date | str | None = None,
     loaded_at: dt.datetime | str | None = None,
 ) -> DataFrame:
@@ -105,7 +106,7 @@ def refresh_packages(
     return read_table(spark, target, "dm_pacchetto_performance")
 
 
-def refresh_monthly(raw: RawTables, target: str, loaded_at: dt.datetime | str | None = None) -> DataFrame:
+def refresh_monthly(raw: RawTables, target: Target, loaded_at: dt.datetime | str | None = None) -> DataFrame:
     """Rebuild ``stg_movimenti_arricchiti`` and ``dm_movimenti_mensili_segmento`` in ``target``.
 
     The mart is aggregated from the enriched table as written.  Stored tables
@@ -126,14 +127,14 @@ def layer_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def stored_tables(spark, target: str, names: tuple[str, ...]) -> dict[str, DataFrame]:
+def stored_tables(spark, target: Target, names: tuple[str, ...]) -> dict[str, DataFrame]:
     """The tables ``names`` written in ``target``, read back."""
     return {name: read_table(spark, target, name) for name in names}
 
 
 def refresh_all(
     raw: RawTables,
-    target: str,
+    target: Target,
     as_of: dt.date | str | None = None,
     loaded_at: dt.datetime | str | None = None,
 ) -> DataFrame:

@@ -54,18 +54,45 @@ def read_catalog_tables(spark: SparkSession, database: str) -> RawTables:
     return RawTables(**{name: conform(spark.table(f"{database}.{name}"), name) for name in RAW_TABLES})
 
 
-def write_table(df: DataFrame, folder: str, name: str) -> str:
-    """Replace table ``name`` in ``folder`` with the rows of ``df``; return its path.
+class CatalogTables:
+    """A catalog database used as the target of refreshes instead of a folder.
+
+    Tables are replaced with ``saveAsTable`` in overwrite mode; with a
+    transactional table format configured in the catalog the replacement is
+    atomic.  Pass an instance wherever a refresh takes ``target``.
+    """
+
+    def __init__(self, database: str, table_format: str | None = None):
+        self.database = database
+        self.table_format = table_format
+
+    def qualified(self, name: str) -> str:
+        return f"{self.database}.{name}"
+
+
+Target = str | CatalogTables
+
+
+def write_table(df: DataFrame, folder: Target, name: str) -> str:
+    """Replace table ``name`` in ``folder`` (or a catalog database) with the rows of ``df``; return its location.
 
     An overwrite removes the old files before the job writes, so a failed
     write leaves the table missing or partial until the next run rewrites it;
     rerunning always converges to the full table.
     """
+    if isinstance(folder, CatalogTables):
+        writer = df.write.mode("overwrite")
+        if folder.table_format:
+            writer = writer.format(folder.table_format)
+        writer.saveAsTable(folder.qualified(name))
+        return folder.qualified(name)
     path = table_path(folder, name)
     df.write.mode("overwrite").parquet(path)
     return path
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: Target, name: str) -> DataFrame:
     """Read back a table written by :func:`write_table`."""
+    if isinstance(folder, CatalogTables):
+        return spark.table(folder.qualified(name))
     return spark.read.parquet(table_path(folder, name))

@@ -33,6 +33,7 @@ def spark() -> SparkSession:
     session = (
         builder.config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="bankmarts-warehouse-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

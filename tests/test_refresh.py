@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from bankmarts.operators.customers import account_kpis, complaint_kpis
 from bankmarts.plans import refresh
-from bankmarts.sources.raw import RawTables, read_table, write_table
+from bankmarts.sources.raw import CatalogTables, RawTables, read_table, write_table
 from tests.conftest import assert_same_rows
 from tests.fixture_tables import AS_OF, LOADED_AT, build
 
@@ -78,3 +78,13 @@ def test_empty_tables_count_zero(spark, scratch):
     counts = {r.tbl: r.num_righe for r in refresh.refresh_all(empty, scratch, AS_OF, LOADED_AT).collect()}
     assert set(counts) == set(refresh.ALL_TABLES)
     assert set(counts.values()) == {0}
+
+
+def test_refresh_into_catalog_tables_matches_folders(spark, scratch):
+    bank = build(spark)
+    spark.sql("CREATE DATABASE IF NOT EXISTS bank_marts_test")
+    catalog = CatalogTables("bank_marts_test")
+    from_catalog = refresh.refresh_packages(bank, catalog, AS_OF, LOADED_AT)
+    from_folder = refresh.refresh_packages(bank, scratch, AS_OF, LOADED_AT)
+    assert_same_rows(from_catalog, [tuple(r) for r in from_folder.collect()])
+    assert spark.table("bank_marts_test.stg_pacchetto_clienti").count() == 2
