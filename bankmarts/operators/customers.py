@@ -360,23 +360,48 @@ def customer_value_tiers(clienti: DataFrame) -> DataFrame:
     return clienti.select("cliente_id", "aum", value_tier("aum").alias("value_tier"))
 
 
+def _complaint_counts(reclami: DataFrame) -> DataFrame:
+    return reclami.groupBy("cliente_id").agg(
+        F.count_if(F.col("priorita").isin(*codes.HIGH_PRIORITIES)).alias("n_high"),
+        F.count(F.lit(1)).alias("n_complaints"),
+    )
+
+
+def _risk_columns() -> list[Column]:
+    hp = F.coalesce(F.col("n_high"), F.lit(0)).cast("bigint")
+    total = F.coalesce(F.col("n_complaints"), F.lit(0)).cast("bigint")
+    return [
+        hp.alias("num_reclami_priorita_alta"),
+        total.alias("num_reclami_totali"),
+        complaint_churn_risk(hp, total).alias("churn_risk_reclami"),
+    ]
+
+
+def _recent_activity(conti: DataFrame, movimenti: DataFrame, as_of: DateLike, months: int) -> DataFrame:
+    per_account = _window_rows(movimenti, as_of, months).groupBy("conto_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max("data_operazione").alias("last_date")
+    )
+    return (
+        per_account.join(_owners(conti), "conto_id")
+        .groupBy("cliente_id")
+        .agg(F.max("last_date").alias("data_ultimo_movimento"), F.sum("n").alias("num_movimenti_12m"))
+    )
+
+
+def _engagement_columns(as_of: DateLike) -> list[Column]:
+    return [
+        "data_ultimo_movimento",
+        "num_movimenti_12m",
+        engagement_status("data_ultimo_movimento", "num_movimenti_12m", as_of).alias("engagement_status"),
+    ]
+
+
 def customer_churn_risk(clienti: DataFrame, reclami: DataFrame) -> DataFrame:
     """Each customer's complaint counts (0 without complaints) and churn risk."""
-    counts = reclami.groupBy("cliente_id").agg(
-        F.count_if(F.col("priorita").isin(*codes.HIGH_PRIORITIES)).alias("num_reclami_priorita_alta"),
-        F.count(F.lit(1)).alias("num_reclami_totali"),
-    )
-    hp = F.coalesce(F.col("num_reclami_priorita_alta"), F.lit(0))
-    total = F.coalesce(F.col("num_reclami_totali"), F.lit(0))
     return (
         clienti.select("cliente_id")
-        .join(counts, "cliente_id", "left")
-        .select(
-            "cliente_id",
-            hp.cast("bigint").alias("num_reclami_priorita_alta"),
-            total.cast("bigint").alias("num_reclami_totali"),
-            complaint_churn_risk(hp, total).alias("churn_risk_reclami"),
-        )
+        .join(_complaint_counts(reclami), "cliente_id", "left")
+        .select("cliente_id", *_risk_columns())
     )
 
 
@@ -384,26 +409,10 @@ def customer_engagement(
     clienti: DataFrame, conti: DataFrame, movimenti: DataFrame, as_of: DateLike, months: int = 12
 ) -> DataFrame:
     """Each customer's last transaction in the window, its 12-month count and engagement status."""
-    per_account = _window_rows(movimenti, as_of, months).groupBy("conto_id").agg(
-        F.count(F.lit(1)).alias("n"), F.max("data_operazione").alias("last_date")
-    )
-    per_customer = (
-        per_account.join(_owners(conti), "conto_id")
-        .groupBy("cliente_id")
-        .agg(
-            F.max("last_date").alias("data_ultimo_movimento"),
-            F.sum("n").alias("num_movimenti_12m"),
-        )
-    )
     return (
         clienti.select("cliente_id")
-        .join(per_customer, "cliente_id", "left")
-        .select(
-            "cliente_id",
-            "data_ultimo_movimento",
-            "num_movimenti_12m",
-            engagement_status("data_ultimo_movimento", "num_movimenti_12m", as_of).alias("engagement_status"),
-        )
+        .join(_recent_activity(conti, movimenti, as_of, months), "cliente_id", "left")
+        .select("cliente_id", *_engagement_columns(as_of))
     )
 
 
@@ -413,18 +422,19 @@ def customer_classes(
     """Each customer's identity, assets and its three classes, without the other 360 KPIs.
 
     The same values as in :func:`customer_360` for these columns, from a
-    lighter plan: no account KPIs, no spending categories.  Feeds the customer
-    reports (top customers, class matrix).
+    lighter plan: two per-customer aggregates left-joined to the customers,
+    no account KPIs, no spending categories.  Feeds the customer reports
+    (top customers, class matrix).
     """
-    engagement = customer_engagement(clienti, conti, movimenti, as_of)
-    risk = customer_churn_risk(clienti, reclami)
     return (
-        clienti.select(
+        clienti.join(_recent_activity(conti, movimenti, as_of, 12), "cliente_id", "left")
+        .join(_complaint_counts(reclami), "cliente_id", "left")
+        .select(
             "cliente_id", "nome", "cognome", "segmento", F.col("stato").alias("stato_cliente"), "aum",
             value_tier("aum").alias("value_tier"),
+            *_engagement_columns(as_of),
+            *_risk_columns(),
         )
-        .join(engagement, "cliente_id")
-        .join(risk, "cliente_id")
     )
 
 
