@@ -6,21 +6,34 @@ folder ``batch_id=N`` with an overwrite, so replaying a batch after a failure
 rewrites the same folder with the same rows: the table is exactly-once
 without a transactional format.  The current table is, for each key, the row
 of the latest batch.  Writes cost the size of the change, not of the table.
+
+Reads would grow with the number of batches, so :func:`compact` stores the
+current table as a snapshot up to a batch; later reads start from the newest
+complete snapshot and read only the batches after it.  A snapshot counts as
+complete once its marker row is written, so a compaction that dies half way
+is simply ignored.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
-from pyspark.errors import AnalysisException
 
 BATCH = "batch_id"
+# Folders starting with '_' are skipped when the log itself is listed.
+SNAPSHOTS = "_snapshots"
+SNAPSHOTS_DONE = "_snapshots_done"
+
+
+def _path(folder: str, *parts: str) -> str:
+    return "/".join([folder.rstrip("/"), *parts])
 
 
 def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
     """Store the rows of one micro-batch, replacing any earlier attempt of the same batch."""
-    rows.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{BATCH}={batch_id}")
+    rows.write.mode("overwrite").parquet(_path(folder, f"{BATCH}={batch_id}"))
 
 
 def read_log(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -31,12 +44,51 @@ def read_log(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
         return spark.createDataFrame([], StructType([*schema.fields, StructField(BATCH, IntegerType())]))
 
 
-def latest_rows(spark: SparkSession, folder: str, keys: list[str], schema: StructType) -> DataFrame:
-    """The current table: for each key (NULL being a key of its own), its latest row."""
-    log = read_log(spark, folder, schema)
+def _newest_snapshot(spark: SparkSession, folder: str) -> int | None:
+    try:
+        markers = spark.read.parquet(_path(folder, SNAPSHOTS_DONE))
+    except AnalysisException:
+        return None
+    return markers.agg(F.max("upto")).first()[0]
+
+
+def _log_since_snapshot(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The newest complete snapshot (tagged with the batch it covers) plus every batch after it."""
+    log = read_log(spark, folder, schema).select(*schema.fieldNames(), BATCH)
+    upto = _newest_snapshot(spark, folder)
+    if upto is None:
+        return log
+    snapshot = spark.read.parquet(_path(folder, SNAPSHOTS, f"upto={upto}"))
+    tagged = snapshot.select(*schema.fieldNames(), F.lit(upto).cast("int").alias(BATCH))
+    return log.filter(F.col(BATCH) > upto).unionByName(tagged)
+
+
+def _latest(log: DataFrame, keys: list[str], schema: StructType) -> DataFrame:
     newest_first = Window.partitionBy(*keys).orderBy(F.desc(BATCH))
     return (
         log.withColumn("_rank", F.row_number().over(newest_first))
         .filter(F.col("_rank") == 1)
         .select(*schema.fieldNames())
     )
+
+
+def latest_rows(spark: SparkSession, folder: str, keys: list[str], schema: StructType) -> DataFrame:
+    """The current table: for each key (NULL being a key of its own), its latest row."""
+    return _latest(_log_since_snapshot(spark, folder, schema), keys, schema)
+
+
+def compact(spark: SparkSession, folder: str, keys: list[str], schema: StructType) -> int | None:
+    """Store the current table as a snapshot up to the newest stored batch; return that batch.
+
+    Safe while the stream keeps writing: only batches up to the snapshot's
+    batch go into it, and reads still add every later batch.
+    """
+    log = _log_since_snapshot(spark, folder, schema)
+    upto = log.agg(F.max(BATCH)).first()[0]
+    if upto is None:
+        return None
+    current = _latest(log.filter(F.col(BATCH) <= upto), keys, schema)
+    current.write.mode("overwrite").parquet(_path(folder, SNAPSHOTS, f"upto={upto}"))
+    marker = spark.createDataFrame([(int(upto),)], "upto int")
+    marker.write.mode("append").parquet(_path(folder, SNAPSHOTS_DONE))
+    return int(upto)

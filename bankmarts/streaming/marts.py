@@ -32,7 +32,7 @@ from bankmarts.operators import flows
 from bankmarts.operators.customers import transaction_kpi_columns, window_transactions_with_owner
 from bankmarts.sources.raw import read_table, write_table
 from bankmarts.sources.schemas import MOVIMENTI
-from bankmarts.streaming.changelog import latest_rows, write_batch
+from bankmarts.streaming.changelog import compact, latest_rows, write_batch
 
 MONEY_SUM = "decimal(28,2)"
 
@@ -132,18 +132,23 @@ def stream_transaction_kpis(
     folders: StreamFolders,
     trigger: dict | None = None,
     months: int = 12,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Keep per-customer trailing-window KPIs current; each batch upserts the customers that changed.
 
     Rows outside the window are filtered before the aggregation, so they
-    never create or change a customer row.
+    never create or change a customer row.  With ``compact_every`` the
+    change log is compacted after every that many batches.
     """
     kpis = window_transactions_with_owner(stream, conti, as_of, months).groupBy("cliente_id").agg(
         *transaction_kpi_columns()
     )
+    spark = stream.sparkSession
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         write_batch(changed.select(*KPI_SCHEMA.fieldNames()), folders.output, batch_id)
+        if _due(batch_id, compact_every):
+            compact_transaction_kpis(spark, folders)
 
     writer = (
         kpis.writeStream.outputMode("update")
@@ -158,6 +163,15 @@ def read_transaction_kpis(spark: SparkSession, folders: StreamFolders) -> DataFr
     return latest_rows(spark, folders.output, ["cliente_id"], KPI_SCHEMA)
 
 
+def compact_transaction_kpis(spark: SparkSession, folders: StreamFolders) -> int | None:
+    """Snapshot the per-customer KPI table so later reads skip the batches before it."""
+    return compact(spark, folders.output, ["cliente_id"], KPI_SCHEMA)
+
+
+def _due(batch_id: int, every: int | None) -> bool:
+    return bool(every) and batch_id > 0 and batch_id % every == 0
+
+
 _GROUP_KEYS = ["mese", "segmento"]
 
 
@@ -178,6 +192,7 @@ def stream_monthly_segment_flows(
     clienti: DataFrame,
     folders: StreamFolders,
     trigger: dict | None = None,
+    compact_every: int | None = None,
 ) -> list[StreamingQuery]:
     """Keep the monthly segment flow mart current while transactions arrive.
 
@@ -190,8 +205,10 @@ def stream_monthly_segment_flows(
 
     Both outputs are as small as the number of groups, and the state is held
     in the state store, so the cost of a batch does not grow with history.
-    :func:`read_monthly_segment_flows` joins the latest rows of both.
+    :func:`read_monthly_segment_flows` joins the latest rows of both.  With
+    ``compact_every`` each change log is compacted after every that many batches.
     """
+    spark = stream.sparkSession
     accounts = _stored_dimension(conti, clienti, folders.dimension).select("conto_id", "cliente_id", "segmento")
     rows = _flow_rows(stream, accounts)
     measures = rows.groupBy(*_GROUP_KEYS).agg(*flows.flow_parts())
@@ -207,6 +224,8 @@ def stream_monthly_segment_flows(
 
         def upsert(changed: DataFrame, batch_id: int, log: str = log) -> None:
             write_batch(changed, log, batch_id)
+            if _due(batch_id, compact_every):
+                compact(spark, log, _GROUP_KEYS, changed.schema)
 
         writer = (
             frame.writeStream.outputMode("update")
@@ -217,14 +236,26 @@ def stream_monthly_segment_flows(
     return started
 
 
-def read_monthly_segment_flows(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """The monthly segment flow mart as of the last committed batches of both queries."""
+def _flow_log_schemas(spark: SparkSession) -> tuple[StructType, StructType]:
     rows = _flow_rows(
         spark.createDataFrame([], MOVIMENTI),
         spark.createDataFrame([], "conto_id bigint, cliente_id bigint, segmento string"),
     )
     measure_schema = rows.groupBy(*_GROUP_KEYS).agg(*flows.flow_parts()).schema
     count_schema = StructType([*measure_schema.fields[:2]]).add("customers", "long")
+    return measure_schema, count_schema
+
+
+def compact_monthly_segment_flows(spark: SparkSession, folders: StreamFolders) -> None:
+    """Snapshot both change logs of the monthly flow stream."""
+    measure_schema, count_schema = _flow_log_schemas(spark)
+    compact(spark, f"{folders.root}/measures", _GROUP_KEYS, measure_schema)
+    compact(spark, f"{folders.root}/customers", _GROUP_KEYS, count_schema)
+
+
+def read_monthly_segment_flows(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """The monthly segment flow mart as of the last committed batches of both queries."""
+    measure_schema, count_schema = _flow_log_schemas(spark)
     measures = latest_rows(spark, f"{folders.root}/measures", _GROUP_KEYS, measure_schema)
     counts = latest_rows(spark, f"{folders.root}/customers", _GROUP_KEYS, count_schema).select(
         F.col("mese").alias("c_mese"), F.col("segmento").alias("c_segmento"), "customers"

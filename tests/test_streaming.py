@@ -66,12 +66,15 @@ def test_streamed_kpis_survive_restart_and_replay(spark, scratch, landing):
 
     land(landing, source, range(0, 2))
     run(start)
+    assert marts.compact_transaction_kpis(spark, folders) == 1
     land(landing, source, range(2, PARTS))
     run(start)
     drop_last_commit(folders)
     run(start)
-    expected = customers.transaction_kpis(raw.movimenti, raw.conti, AS_OF)
-    assert_same_rows(marts.read_transaction_kpis(spark, folders), [tuple(r) for r in expected.collect()])
+    expected = [tuple(r) for r in customers.transaction_kpis(raw.movimenti, raw.conti, AS_OF).collect()]
+    assert_same_rows(marts.read_transaction_kpis(spark, folders), expected)
+    assert marts.compact_transaction_kpis(spark, folders) == 3
+    assert_same_rows(marts.read_transaction_kpis(spark, folders), expected)
 
 
 def test_streamed_monthly_flows_survive_restart_and_replay(spark, scratch, landing):
@@ -81,7 +84,7 @@ def test_streamed_monthly_flows_survive_restart_and_replay(spark, scratch, landi
 
     def start(**kw):
         stream = marts.read_transaction_stream(spark, str(landing), "movimenti-*.parquet", max_files_per_trigger=1)
-        return marts.stream_monthly_segment_flows(stream, raw.conti, raw.clienti, folders, **kw)
+        return marts.stream_monthly_segment_flows(stream, raw.conti, raw.clienti, folders, compact_every=2, **kw)
 
     land(landing, source, range(0, 1))
     run(start)
