@@ -474,3 +474,29 @@ def customer_class_matrix(customers: DataFrame) -> DataFrame:
         F.sum("aum").alias("aum_totale"),
         F.count_if(F.col("stato_cliente") == codes.CUSTOMER_CLOSED).alias("num_clienti_chiusi"),
     )
+
+
+# Value tiers, engagement states and churn risks that make a customer a retention target.
+VALUABLE_TIERS = ("HIGH_VALUE", "MID_VALUE")
+QUIET_ENGAGEMENT = ("DORMANT", "INATTIVO")
+RISKY_COMPLAINTS = ("HIGH", "MEDIUM")
+
+
+def valuable_customers_at_risk(customers: DataFrame) -> DataFrame:
+    """Retention list: customers worth keeping who have gone quiet or complain.
+
+    ``customers`` is :func:`customer_classes` or :func:`customer_360`.  A row
+    is kept when the value tier is HIGH_VALUE or MID_VALUE, the customer is
+    not closed (status other than 'CHIUSO', NULL included), and either the
+    engagement is DORMANT or INATTIVO or the complaint churn risk is HIGH or
+    MEDIUM.  A plain filter: no shuffle beyond what the input needs.
+    """
+    valuable = F.col("value_tier").isin(*VALUABLE_TIERS)
+    not_closed = F.coalesce(F.col("stato_cliente") != codes.CUSTOMER_CLOSED, F.lit(True))
+    at_risk = F.col("engagement_status").isin(*QUIET_ENGAGEMENT) | F.col("churn_risk_reclami").isin(
+        *RISKY_COMPLAINTS
+    )
+    return customers.filter(valuable & not_closed & at_risk).select(
+        "cliente_id", "segmento", "aum", "value_tier", "engagement_status", "churn_risk_reclami",
+        "num_reclami_totali", "data_ultimo_movimento",
+    )

@@ -229,3 +229,35 @@ def package_complaint_rate(pacchetti: DataFrame, clienti: DataFrame, reclami: Da
             complaints_per_customer("num_reclami", "num_clienti_totali").alias("reclami_per_cliente"),
         )
     )
+
+
+def package_segment_fit(pacchetti: DataFrame, clienti: DataFrame) -> DataFrame:
+    """Per catalogue package: how many of its customers belong to the segment it targets.
+
+    ``num_clienti_target`` counts customers whose ``segmento`` equals the
+    package's ``segmento`` exactly; ``quota_target`` is that over all the
+    package's customers, NULL without customers.  Customers are first
+    counted per (package, segment), so the catalogue meets a handful of rows
+    per package rather than every customer.
+    """
+    per_segment = _subscribers(clienti).groupBy("pacchetto_id", F.col("segmento").alias("segmento_cliente")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    target = pacchetti.select("pacchetto_id", F.col("segmento").alias("segmento_target"))
+    counts = (
+        per_segment.join(target, "pacchetto_id")
+        .groupBy("pacchetto_id")
+        .agg(
+            F.sum("n").alias("num_clienti_totali"),
+            F.sum(F.when(F.col("segmento_cliente") == F.col("segmento_target"), F.col("n")).otherwise(0)).alias(
+                "num_clienti_target"
+            ),
+        )
+    )
+    return pacchetti.select("pacchetto_id", "segmento").join(counts, "pacchetto_id", "left").select(
+        "pacchetto_id",
+        "segmento",
+        F.coalesce(F.col("num_clienti_totali"), F.lit(0)).alias("num_clienti_totali"),
+        F.coalesce(F.col("num_clienti_target"), F.lit(0)).alias("num_clienti_target"),
+        ratio("num_clienti_target", "num_clienti_totali").alias("quota_target"),
+    )

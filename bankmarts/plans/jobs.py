@@ -135,6 +135,11 @@ def top_customers_by_aum(spark: SparkSession, raw_dir: str) -> DataFrame:
     return customers.top_customers(_customer_classes(spark, raw_dir))
 
 
+def valuable_customers_at_risk(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """High- and mid-value open customers who have gone quiet or complain."""
+    return customers.valuable_customers_at_risk(_customer_classes(spark, raw_dir))
+
+
 # Transactions and monthly flows.
 
 
@@ -226,6 +231,12 @@ def complaints_per_customer(spark: SparkSession, raw_dir: str) -> DataFrame:
     return packages.package_complaint_rate(raw.pacchetti, raw.clienti, raw.reclami)
 
 
+def package_segment_fit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each catalogue package's customers in its target segment."""
+    raw = _raw(spark, raw_dir)
+    return packages.package_segment_fit(raw.pacchetti, raw.clienti)
+
+
 def acceptance_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per package with customers: accepted over closed complaints."""
     raw = _raw(spark, raw_dir)

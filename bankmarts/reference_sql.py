@@ -28,6 +28,7 @@ USES: dict[str, tuple[str, ...]] = {
     "top_customers_per_segment": ("customer_360",),
     "customer_class_matrix": ("customer_360",),
     "top_customers_by_aum": ("customer_360",),
+    "valuable_customers_at_risk": ("customer_360",),
     "layer_row_counts": (*_CUSTOMER_STAGING, "customer_360"),
     "monthly_segment_flows": ("enriched_transactions",),
     "digital_share": ("enriched_transactions",),

@@ -132,6 +132,14 @@ SCHEMAS = {
     ),
     "customers_without_accounts": "cliente_id bigint, stato string, segmento string, data_apertura date",
     "duplicate_transactions": "movimento_id bigint, num_righe bigint, num_versioni bigint, stati array<string>",
+    "valuable_customers_at_risk": (
+        "cliente_id bigint, segmento string, aum decimal(18,2), value_tier string, engagement_status string, "
+        "churn_risk_reclami string, num_reclami_totali bigint, data_ultimo_movimento date"
+    ),
+    "package_segment_fit": (
+        "pacchetto_id bigint, segmento string, num_clienti_totali bigint, num_clienti_target bigint, "
+        "quota_target double"
+    ),
     "code_value_profile": (
         "tabella string, colonna string, valore string, num_righe bigint, riconosciuto boolean"
     ),

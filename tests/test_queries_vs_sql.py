@@ -26,7 +26,8 @@ BATCH_QUERIES = [
     "refresh_package_performance", "refresh_monthly_segment_flows", "refresh_all_marts", "layer_row_counts",
     "raw_table_profile", "referential_integrity", "orphan_transactions", "customers_without_accounts",
     "duplicate_transactions", "code_value_profile", "streaming_monthly_segment_flows",
-    "streaming_enriched_transactions", "streaming_transaction_kpis",
+    "streaming_enriched_transactions", "streaming_transaction_kpis", "valuable_customers_at_risk",
+    "package_segment_fit",
 ]
 
 
