@@ -247,18 +247,6 @@ def top_spend_category_from_activity(activity: DataFrame, conti: DataFrame) -> D
     return _top_category(_spend_from_parts(parts, conti))
 
 
-CUSTOMER_360_COLUMNS = (
-    "cliente_id", "nome", "cognome", "data_nascita", "eta", "genere", "citta", "regione", "email",
-    "stato_cliente", "segmento", "pacchetto_id", "pacchetto_nome", "canone_mensile", "data_apertura",
-    "aum", "reddito_annuo", "score_credito", "num_conti", "num_conti_attivi", "saldo_totale",
-    "fido_totale", "anni_anzianita", "num_movimenti_12m", "tot_entrate_12m", "tot_uscite_12m",
-    "saldo_netto_12m", "num_stipendi", "tot_stipendi", "num_pag_carta", "num_investimenti",
-    "tot_investimenti", "data_ultimo_movimento", "categoria_spesa_top", "num_reclami_totali",
-    "num_reclami_aperti", "num_reclami_priorita_alta", "tot_rimborsi", "soddisfazione_media",
-    "value_tier", "churn_risk_reclami", "engagement_status", "etl_loaded_at",
-)
-
-
 def customer_360(
     clienti: DataFrame,
     pacchetti: DataFrame,

@@ -36,6 +36,7 @@ from bankmarts.streaming.changelog import compact, latest_rows, write_batch
 
 MONEY_SUM = "decimal(28,2)"
 
+
 def read_transaction_stream(
     spark: SparkSession,
     folder: str,
