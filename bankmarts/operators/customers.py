@@ -202,6 +202,20 @@ def _spend_from_parts(parts: DataFrame, conti: DataFrame) -> DataFrame:
     )
 
 
+def _spend_by_customer(parts: DataFrame, conti: DataFrame) -> DataFrame:
+    """Like :func:`_spend_from_parts`, hash-partitioned by customer only.
+
+    The per-(customer, category) totals and the ranking window both need all
+    rows of a customer together, so one shuffle by customer serves both.
+    """
+    return (
+        parts.join(_owners(conti), "conto_id")
+        .repartition("cliente_id")
+        .groupBy("cliente_id", "categoria")
+        .agg(from_cents(F.sum("spent")).alias("tot_speso"))
+    )
+
+
 def _top_category(spend: DataFrame) -> DataFrame:
     order = Window.partitionBy("cliente_id").orderBy(F.desc("tot_speso"), F.asc_nulls_last("categoria"))
     return (
@@ -219,14 +233,17 @@ def customer_category_spend(
     ``tot_speso`` is positive; a NULL category is a category of its own.
     Status and sign filters reach the scan, before the per-account aggregate.
     """
+    return _spend_from_parts(_spend_per_account(movimenti, as_of, months), conti)
+
+
+def _spend_per_account(movimenti: DataFrame, as_of: DateLike, months: int) -> DataFrame:
     spending = _window_rows(movimenti, as_of, months).filter(
         (F.col("stato") == codes.TRANSACTION_COMPLETED) & (F.col("importo") < 0)
     )
-    per_account = spending.groupBy("conto_id", "categoria").agg(
+    return spending.groupBy("conto_id", "categoria").agg(
         F.sum(-to_cents(F.col("importo"))).alias("spent"),
         F.count(F.lit(1)).alias("n"),
     )
-    return _spend_from_parts(per_account, conti)
 
 
 def top_spend_category(movimenti: DataFrame, conti: DataFrame, as_of: DateLike, months: int = 12) -> DataFrame:
@@ -236,7 +253,7 @@ def top_spend_category(movimenti: DataFrame, conti: DataFrame, as_of: DateLike,
     result is deterministic.  The rank-then-filter shape lets Catalyst insert
     a per-partition group limit before the shuffle.
     """
-    return _top_category(customer_category_spend(movimenti, conti, as_of, months))
+    return _top_category(_spend_by_customer(_spend_per_account(movimenti, as_of, months), conti))
 
 
 def top_spend_category_from_activity(activity: DataFrame, conti: DataFrame) -> DataFrame:
@@ -244,7 +261,7 @@ def top_spend_category_from_activity(activity: DataFrame, conti: DataFrame) -> D
     parts = activity.filter(F.col("n_spent") > 0).select(
         "conto_id", "categoria", "spent", F.col("n_spent").alias("n")
     )
-    return _top_category(_spend_from_parts(parts, conti))
+    return _top_category(_spend_by_customer(parts, conti))
 
 
 def customer_360(
