@@ -6,13 +6,16 @@ read back.  Reading back cuts the lineage at a stored table in shared
 storage: if executors are lost while the mart is built, Spark recomputes from
 the staging files, not from the raw transactions.  Every write replaces the
 whole table, so rerunning after a stop at any point converges to the tables
-of an uninterrupted run, and a smaller input leaves no stale rows.  A target
+of an uninterrupted run, and a smaller input leaves no stale rows.  Tables
+that do not depend on each other are written by concurrent jobs.  A target
 is a folder (Parquet) or a :class:`~bankmarts.sources.raw.CatalogTables`.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -44,6 +47,19 @@ MONTHLY_TABLES = ("stg_movimenti_arricchiti", "dm_movimenti_mensili_segmento")
 ALL_TABLES = CUSTOMER_TABLES + PACKAGE_TABLES + MONTHLY_TABLES
 
 
+def run_concurrently(*tasks: Callable[[], object]) -> list[object]:
+    """Run independent Spark jobs from driver threads at once; return their results in order.
+
+    Each task submits its own jobs; the scheduler interleaves their stages, so
+    small staging writes fill cores that a single job would leave idle.  The
+    first failure is raised after every task has finished.
+    """
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        wait(futures)
+    return [future.result() for future in futures]
+
+
 def refresh_customers(
     raw: RawTables,
     target: Target,
@@ -58,14 +74,24 @@ def refresh_customers(
     as_of = resolve_as_of(as_of)
     loaded_at = resolve_loaded_at(loaded_at)
     spark = raw.clienti.sparkSession
-    write_table(account_kpis(raw.conti, as_of), target, "stg_cliente_conti")
     checkpoint_dir(spark)
-    # One pass over the transaction window feeds both transaction staging tables;
-    # the checkpoint stores it in shared storage and cuts the lineage there.
-    activity = window_activity(raw.movimenti, as_of).checkpoint()
-    write_table(transaction_kpis_from_activity(activity, raw.conti), target, "stg_cliente_movimenti")
-    write_table(complaint_kpis(raw.reclami), target, "stg_cliente_reclami")
-    write_table(top_spend_category_from_activity(activity, raw.conti), target, "stg_cliente_categoria_spesa")
+
+    def transaction_tables() -> None:
+        # One pass over the transaction window feeds both transaction staging
+        # tables; the checkpoint stores it in shared storage and cuts the lineage.
+        activity = window_activity(raw.movimenti, as_of).checkpoint()
+        run_concurrently(
+            lambda: write_table(transaction_kpis_from_activity(activity, raw.conti), target, "stg_cliente_movimenti"),
+            lambda: write_table(
+                top_spend_category_from_activity(activity, raw.conti), target, "stg_cliente_categoria_spesa"
+            ),
+        )
+
+    run_concurrently(
+        lambda: write_table(account_kpis(raw.conti, as_of), target, "stg_cliente_conti"),
+        lambda: write_table(complaint_kpis(raw.reclami), target, "stg_cliente_reclami"),
+        transaction_tables,
+    )
     mart = customer_360(
         raw.clienti,
         raw.pacchetti,
@@ -93,8 +119,10 @@ def refresh_packages(
     as_of = resolve_as_of(as_of)
     loaded_at = resolve_loaded_at(loaded_at)
     spark = raw.clienti.sparkSession
-    write_table(package_customer_kpis(raw.clienti), target, "stg_pacchetto_clienti")
-    write_table(package_complaint_kpis(raw.clienti, raw.reclami), target, "stg_pacchetto_reclami")
+    run_concurrently(
+        lambda: write_table(package_customer_kpis(raw.clienti), target, "stg_pacchetto_clienti"),
+        lambda: write_table(package_complaint_kpis(raw.clienti, raw.reclami), target, "stg_pacchetto_reclami"),
+    )
     mart = package_performance(
         raw.pacchetti,
         read_table(spark, target, "stg_pacchetto_clienti"),
@@ -144,7 +172,9 @@ def refresh_all(
     """
     as_of = resolve_as_of(as_of)
     loaded_at = resolve_loaded_at(loaded_at)
-    refresh_customers(raw, target, as_of, loaded_at)
-    refresh_packages(raw, target, as_of, loaded_at)
-    refresh_monthly(raw, target, loaded_at)
+    run_concurrently(
+        lambda: refresh_customers(raw, target, as_of, loaded_at),
+        lambda: refresh_packages(raw, target, as_of, loaded_at),
+        lambda: refresh_monthly(raw, target, loaded_at),
+    )
     return layer_row_counts(stored_tables(raw.clienti.sparkSession, target, ALL_TABLES))
