@@ -202,20 +202,6 @@ def _spend_from_parts(parts: DataFrame, conti: DataFrame) -> DataFrame:
     )
 
 
-def _spend_by_customer(parts: DataFrame, conti: DataFrame) -> DataFrame:
-    """Like :func:`_spend_from_parts`, hash-partitioned by customer only.
-
-    The per-(customer, category) totals and the ranking window both need all
-    rows of a customer together, so one shuffle by customer serves both.
-    """
-    return (
-        parts.join(_owners(conti), "conto_id")
-        .repartition("cliente_id")
-        .groupBy("cliente_id", "categoria")
-        .agg(from_cents(F.sum("spent")).alias("tot_speso"))
-    )
-
-
 def _top_category(spend: DataFrame) -> DataFrame:
     order = Window.partitionBy("cliente_id").orderBy(F.desc("tot_speso"), F.asc_nulls_last("categoria"))
     return (
@@ -250,10 +236,11 @@ def top_spend_category(movimenti: DataFrame, conti: DataFrame, as_of: DateLike,
     """Per customer with completed outflows in the window: the category with the largest spend.
 
     Ties go to the smallest category name, with a NULL category last, so the
-    result is deterministic.  The rank-then-filter shape lets Catalyst insert
-    a per-partition group limit before the shuffle.
+    result is deterministic.  Totals per (customer, category) are partially
+    aggregated before their shuffle, so even a customer owning a large share
+    of all accounts reaches the ranking as one row per category.
     """
-    return _top_category(_spend_by_customer(_spend_per_account(movimenti, as_of, months), conti))
+    return _top_category(_spend_from_parts(_spend_per_account(movimenti, as_of, months), conti))
 
 
 def top_spend_category_from_activity(activity: DataFrame, conti: DataFrame) -> DataFrame:
@@ -261,7 +248,7 @@ def top_spend_category_from_activity(activity: DataFrame, conti: DataFrame) -> D
     parts = activity.filter(F.col("n_spent") > 0).select(
         "conto_id", "categoria", "spent", F.col("n_spent").alias("n")
     )
-    return _top_category(_spend_by_customer(parts, conti))
+    return _top_category(_spend_from_parts(parts, conti))
 
 
 def customer_360(

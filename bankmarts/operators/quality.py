@@ -1,9 +1,9 @@
 """Checks of the raw layer: keys, references, orphans, repeated rows and code values.
 
 The marts trust keys and codes they cannot enforce.  These operators measure
-how far the raw tables depart from that trust, each with one pass (or one
-shuffle) over the large tables: references are checked on key counts reduced
-per value, and per-key profiles share one hash partitioning by key.
+how far the raw tables depart from that trust, each with one pass over the
+large tables: references are checked on key counts reduced per value, and
+repeated rows are collapsed map-side before anything is grouped by key.
 """
 
 from __future__ import annotations
@@ -24,12 +24,12 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
 def key_profile(table: DataFrame, name: str, key: str) -> DataFrame:
     """One-row profile of ``table``: rows, distinct, NULL and repeated keys, repeated rows.
 
-    The table is hash-partitioned by its key once; both the per-row and the
-    per-key aggregation then run without another shuffle, since equal rows
-    share a key.
+    Equal rows are first counted with map-side partial aggregation, so even a
+    row loaded a huge number of times reaches the shuffle as one row per
+    input partition; the per-key step then sees only distinct rows.
     """
     cols = table.columns
-    per_row = table.repartition(key).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    per_row = table.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     per_key = per_row.groupBy(key).agg(
         F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
@@ -130,11 +130,12 @@ def duplicate_transactions(movimenti: DataFrame) -> DataFrame:
     """Transaction ids stored in more than one row, with their distinct versions and statuses.
 
     ``num_versioni`` counts distinct rows (NULLs equal), so 1 means the id was
-    loaded twice; more means later versions, such as a new status.  One hash
-    partitioning by id serves both the per-row and the per-id aggregation.
+    loaded twice; more means later versions, such as a new status.  Copies
+    collapse in a map-side partial aggregate before any shuffle, so however
+    many times a row was loaded, the per-id step sees one row per version.
     """
     cols = movimenti.columns
-    per_row = movimenti.repartition("movimento_id").groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    per_row = movimenti.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     return (
         per_row.groupBy("movimento_id")
         .agg(
