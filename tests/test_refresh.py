@@ -88,3 +88,14 @@ def test_refresh_into_catalog_tables_matches_folders(spark, scratch):
     from_folder = refresh.refresh_packages(bank, scratch, AS_OF, LOADED_AT)
     assert_same_rows(from_catalog, [tuple(r) for r in from_folder.collect()])
     assert spark.table("bank_marts_test.stg_pacchetto_clienti").count() == 2
+
+
+def test_nightly_command_writes_all_tables(spark, scratch, capsys):
+    from bankmarts.plans import nightly
+    from tests.conftest import raw_dir
+
+    nightly.main(["--raw", raw_dir("sf0.001"), "--target", scratch, "--as-of", "2025-01-15",
+                  "--loaded-at", "2025-01-16 02:00:00"])
+    printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert set(printed) == set(refresh.ALL_TABLES)
+    assert int(printed["dm_cliente_360"]) == read_table(spark, scratch, "dm_cliente_360").count() == 150
