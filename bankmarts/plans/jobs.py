@@ -327,7 +327,7 @@ def streaming_enriched_transactions(spark: SparkSession, raw_dir: str) -> DataFr
     raw = _raw(spark, raw_dir)
     folders = marts.StreamFolders(fresh_folder(spark, "enriched-stream"))
     stream = marts.read_transaction_stream(spark, raw_dir, TRANSACTION_FILES)
-    marts.stream_enriched_transactions(stream, raw.conti, raw.clienti, folders).awaitTermination()
+    marts.await_all([marts.stream_enriched_transactions(stream, raw.conti, raw.clienti, folders)])
     return marts.read_enriched_output(spark, folders)
 
 
@@ -336,7 +336,7 @@ def streaming_transaction_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = _raw(spark, raw_dir)
     folders = marts.StreamFolders(fresh_folder(spark, "kpi-stream"))
     stream = marts.read_transaction_stream(spark, raw_dir, TRANSACTION_FILES)
-    marts.stream_transaction_kpis(stream, raw.conti, run_as_of(spark), folders).awaitTermination()
+    marts.await_all([marts.stream_transaction_kpis(stream, raw.conti, run_as_of(spark), folders)])
     return marts.read_transaction_kpis(spark, folders)
 
 
@@ -345,6 +345,5 @@ def streaming_monthly_segment_flows(spark: SparkSession, raw_dir: str) -> DataFr
     raw = _raw(spark, raw_dir)
     folders = marts.StreamFolders(fresh_folder(spark, "flow-stream"))
     stream = marts.read_transaction_stream(spark, raw_dir, TRANSACTION_FILES)
-    for query in marts.stream_monthly_segment_flows(stream, raw.conti, raw.clienti, folders):
-        query.awaitTermination()
+    marts.await_all(marts.stream_monthly_segment_flows(stream, raw.conti, raw.clienti, folders))
     return marts.read_monthly_segment_flows(spark, folders)

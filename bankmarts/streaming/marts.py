@@ -79,6 +79,17 @@ def _start(writer, trigger: dict | None) -> StreamingQuery:
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait for every query to finish; if one fails, stop the others before raising."""
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            if query.isActive:
+                query.stop()
+
+
 def _stored_dimension(conti: DataFrame, clienti: DataFrame, folder: str) -> DataFrame:
     """The account dimension, stored once per start so micro-batches join a plain table."""
     spark = conti.sparkSession

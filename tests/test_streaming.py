@@ -51,8 +51,7 @@ def landing(scratch):
 
 def run(start, *args):
     started = start(*args, trigger={"availableNow": True})
-    for query in started if isinstance(started, list) else [started]:
-        query.awaitTermination()
+    marts.await_all(started if isinstance(started, list) else [started])
 
 
 def test_streamed_kpis_survive_restart_and_replay(spark, scratch, landing):
