@@ -492,3 +492,21 @@ def valuable_customers_at_risk(customers: DataFrame) -> DataFrame:
         "cliente_id", "segmento", "aum", "value_tier", "engagement_status", "churn_risk_reclami",
         "num_reclami_totali", "data_ultimo_movimento",
     )
+
+
+def closed_customers_with_activity(
+    clienti: DataFrame, conti: DataFrame, movimenti: DataFrame, as_of: DateLike, months: int = 12
+) -> DataFrame:
+    """Customers whose status is exactly 'CHIUSO' but whose accounts still had transactions in the window.
+
+    A closed customer should not move money; each row carries the customer's
+    window count, net flow and last date (transactions of any status, as in
+    :func:`transaction_kpis`).  Only customers with such transactions appear.
+    """
+    closed = clienti.filter(F.col("stato") == codes.CUSTOMER_CLOSED).select(
+        "cliente_id", "segmento", F.col("data_apertura").alias("data_apertura_cliente")
+    )
+    activity = transaction_kpis(movimenti, conti, as_of, months).select(
+        "cliente_id", "num_movimenti_12m", "saldo_netto_12m", "data_ultimo_movimento"
+    )
+    return closed.join(activity, "cliente_id")

@@ -261,3 +261,22 @@ def package_segment_fit(pacchetti: DataFrame, clienti: DataFrame) -> DataFrame:
         F.coalesce(F.col("num_clienti_target"), F.lit(0)).alias("num_clienti_target"),
         ratio("num_clienti_target", "num_clienti_totali").alias("quota_target"),
     )
+
+
+def package_revenue_by_segment(pacchetti: DataFrame, clienti: DataFrame) -> DataFrame:
+    """Estimated monthly fee revenue of each catalogue package split by the customers' segment.
+
+    One row per (package, customer segment as stored, NULL included) with at
+    least one customer; closed customers count, as in the package mart.
+    ``revenue_mensile_stimata`` is customers times the monthly fee, NULL
+    without a fee.  Customers are counted per (package, segment) before they
+    meet the catalogue.
+    """
+    counts = _subscribers(clienti).groupBy("pacchetto_id", "segmento").agg(
+        F.count(F.lit(1)).alias("num_clienti")
+    )
+    fees = pacchetti.select("pacchetto_id", "canone_mensile")
+    return counts.join(fees, "pacchetto_id").select(
+        "pacchetto_id", "segmento", "num_clienti", "canone_mensile",
+        recurring_revenue("num_clienti", "canone_mensile").alias("revenue_mensile_stimata"),
+    )

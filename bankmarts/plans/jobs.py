@@ -140,6 +140,12 @@ def valuable_customers_at_risk(spark: SparkSession, raw_dir: str) -> DataFrame:
     return customers.valuable_customers_at_risk(_customer_classes(spark, raw_dir))
 
 
+def closed_customers_with_activity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Closed customers whose accounts still moved money in the 12-month window."""
+    raw = _raw(spark, raw_dir)
+    return customers.closed_customers_with_activity(raw.clienti, raw.conti, raw.movimenti, run_as_of(spark))
+
+
 # Transactions and monthly flows.
 
 
@@ -237,6 +243,12 @@ def package_segment_fit(spark: SparkSession, raw_dir: str) -> DataFrame:
     return packages.package_segment_fit(raw.pacchetti, raw.clienti)
 
 
+def package_revenue_by_segment(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each catalogue package's estimated monthly fee revenue by customer segment."""
+    raw = _raw(spark, raw_dir)
+    return packages.package_revenue_by_segment(raw.pacchetti, raw.clienti)
+
+
 def acceptance_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per package with customers: accepted over closed complaints."""
     raw = _raw(spark, raw_dir)

@@ -29,6 +29,7 @@ USES: dict[str, tuple[str, ...]] = {
     "customer_class_matrix": ("customer_360",),
     "top_customers_by_aum": ("customer_360",),
     "valuable_customers_at_risk": ("customer_360",),
+    "closed_customers_with_activity": ("transaction_kpis",),
     "layer_row_counts": (*_CUSTOMER_STAGING, "customer_360"),
     "monthly_segment_flows": ("enriched_transactions",),
     "digital_share": ("enriched_transactions",),

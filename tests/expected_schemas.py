@@ -140,6 +140,14 @@ SCHEMAS = {
         "pacchetto_id bigint, segmento string, num_clienti_totali bigint, num_clienti_target bigint, "
         "quota_target double"
     ),
+    "closed_customers_with_activity": (
+        "cliente_id bigint, segmento string, data_apertura_cliente date, num_movimenti_12m bigint, "
+        "saldo_netto_12m decimal(28,2), data_ultimo_movimento date"
+    ),
+    "package_revenue_by_segment": (
+        "pacchetto_id bigint, segmento string, num_clienti bigint, canone_mensile decimal(18,2), "
+        "revenue_mensile_stimata decimal(38,2)"
+    ),
     "code_value_profile": (
         "tabella string, colonna string, valore string, num_righe bigint, riconosciuto boolean"
     ),

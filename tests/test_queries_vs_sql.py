@@ -27,7 +27,7 @@ BATCH_QUERIES = [
     "raw_table_profile", "referential_integrity", "orphan_transactions", "customers_without_accounts",
     "duplicate_transactions", "code_value_profile", "streaming_monthly_segment_flows",
     "streaming_enriched_transactions", "streaming_transaction_kpis", "valuable_customers_at_risk",
-    "package_segment_fit",
+    "package_segment_fit", "closed_customers_with_activity", "package_revenue_by_segment",
 ]
 
 
