@@ -48,12 +48,15 @@ def date_col(value: DateLike) -> Column:
 
 
 def timestamp_col(value: TimestampLike) -> Column:
-    """A timestamp literal, read in the session time zone, as a TIMESTAMP column."""
+    """A load-stamp literal as a TIMESTAMP column.
+
+    The wall-clock value is passed as a Python ``datetime``, so it reads back
+    unchanged in the same process whatever the session time zone is.
+    """
     if isinstance(value, Column):
         return value
-    if isinstance(value, dt.datetime):
-        value = value.isoformat(sep=" ")
-    return F.lit(str(value)).cast("timestamp")
+    stamp = value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(str(value))
+    return F.lit(stamp).cast("timestamp")
 
 
 def months_back(day: DateLike, months: int) -> Column:
