@@ -99,3 +99,17 @@ def test_nightly_command_writes_all_tables(spark, scratch, capsys):
     printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
     assert set(printed) == set(refresh.ALL_TABLES)
     assert int(printed["dm_cliente_360"]) == read_table(spark, scratch, "dm_cliente_360").count() == 150
+
+
+def test_catalog_raw_tables_read_like_parquet_files(spark):
+    from bankmarts.operators.customers import transaction_kpis
+    from bankmarts.sources.raw import RAW_TABLES, read_catalog_tables, read_raw_tables
+    from tests.conftest import raw_dir
+
+    files = read_raw_tables(spark, raw_dir("sf0.001"))
+    spark.sql("CREATE DATABASE IF NOT EXISTS bank_raw_test")
+    for name in RAW_TABLES:
+        getattr(files, name).write.mode("overwrite").saveAsTable(f"bank_raw_test.{name}")
+    catalog = read_catalog_tables(spark, "bank_raw_test")
+    expected = [tuple(r) for r in transaction_kpis(files.movimenti, files.conti, "2025-01-15").collect()]
+    assert_same_rows(transaction_kpis(catalog.movimenti, catalog.conti, "2025-01-15"), expected)
