@@ -5,8 +5,9 @@ their declared schema; accounts and customers are static tables, joined to
 each micro-batch.  Progress lives in a checkpoint folder in shared storage,
 so a stopped stream restarts where it left off:
 
-* enriched transactions go to Spark's file sink, which commits each batch's
-  files in its own log and so appends every row exactly once;
+* enriched transactions are joined and written per micro-batch, each batch to
+  a folder of its own that a replayed batch overwrites, so every row is
+  appended exactly once;
 * the per-customer 12-month KPIs and the monthly segment flows are streaming
   aggregations whose state Spark keeps in its state store; each batch's
   changed rows go to a change log (see :mod:`bankmarts.streaming.changelog`),
@@ -25,17 +26,28 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from bankmarts.functions.dates import DateLike, month_number
 from bankmarts.operators import flows
 from bankmarts.operators.customers import transaction_kpi_columns, window_transactions_with_owner
 from bankmarts.sources.raw import read_table, write_table
 from bankmarts.sources.schemas import MOVIMENTI
-from bankmarts.streaming.changelog import compact, latest_rows, write_batch
+from bankmarts.streaming.changelog import compact, latest_rows, read_log, write_batch
 
 MONEY_SUM = "decimal(28,2)"
 
+# Columns of the enriched transaction table, with their types.
+ENRICHED_SCHEMA = StructType(
+    [
+        *MOVIMENTI.fields[:8],
+        StructField("cliente_id", LongType()),
+        StructField("segmento", StringType()),
+        StructField("regione", StringType()),
+        StructField("pacchetto_id", LongType()),
+    ]
+)
+
 
 def read_transaction_stream(
     spark: SparkSession,
@@ -104,21 +116,27 @@ def stream_enriched_transactions(
     folders: StreamFolders,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Append each arriving completed transaction, with account and customer attributes, to ``folders.output``."""
+    """Append each arriving completed transaction, with account and customer attributes, to ``folders.output``.
+
+    The join runs inside ``foreachBatch``, where each micro-batch is an
+    ordinary batch query: adaptive execution can broadcast the (small) batch
+    and scan the account dimension without shuffling it, and split a hot
+    account.  Each batch writes its own ``batch_id=N`` folder with an
+    overwrite, so a replayed batch replaces its rows instead of adding them.
+    """
     accounts = _stored_dimension(conti, clienti, folders.dimension)
-    enriched = flows.completed(stream).join(accounts, "conto_id").select(*flows.ENRICHED_COLUMNS)
-    writer = (
-        enriched.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", folders.checkpoint)
-        .option("path", folders.output)
-    )
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        enriched = flows.completed(batch).join(accounts, "conto_id").select(*flows.ENRICHED_COLUMNS)
+        write_batch(enriched, folders.output, batch_id)
+
+    writer = stream.writeStream.option("checkpointLocation", folders.checkpoint).foreachBatch(append)
     return _start(writer, trigger)
 
 
 def read_enriched_output(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """The enriched rows committed so far (the sink's log hides uncommitted files)."""
-    return spark.read.parquet(folders.output)
+    """The enriched rows of every committed batch."""
+    return read_log(spark, folders.output, ENRICHED_SCHEMA).select(*flows.ENRICHED_COLUMNS)
 
 
 KPI_SCHEMA = StructType.fromJson(
