@@ -29,8 +29,8 @@ from bankmarts.sources.raw import RawTables, read_raw_tables
 AS_OF_SETTING = "spark.bankmarts.asOf"
 LOADED_AT_SETTING = "spark.bankmarts.loadedAt"
 # Reporting date and load stamp used when the session names none: the
-# reporting date of the current data load (its trailing 12-month window ends
-# mid-January 2025) and that night's load.
+# reporting date of the current data load, whose trailing 12-month window
+# (from 2024-01-15) lies inside the loaded transactions, and that night's load.
 DEFAULT_AS_OF = dt.date(2025, 1, 15)
 DEFAULT_LOADED_AT = dt.datetime(2025, 1, 16, 2, 0, 0)
 
