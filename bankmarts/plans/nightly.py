@@ -1,12 +1,13 @@
 """Command-line nightly rebuild of the three marts.
 
-    spark-submit --py-files bankmarts.zip bankmarts/plans/nightly.py \
+    spark-submit --py-files bankmarts.zip bankmarts/plans/nightly.py \\
         --raw s3a://bank/raw --target s3a://bank/marts --as-of 2025-01-15
 
-or ``python -m bankmarts.plans.nightly ...`` with the package installed.  Reads the five raw tables from Parquet files in ``--raw`` (or
-from catalog tables with ``--raw-database``), writes the ten tables to ``--target`` (or to a catalog database
-with ``--target-database``), and prints the row count of each.  ``--as-of`` defaults to today and
-``--loaded-at`` to now, both fixed once for the run.
+or ``python -m bankmarts.plans.nightly ...`` with the package installed.  Reads the five raw
+tables from Parquet files in ``--raw`` (or from catalog tables with ``--raw-database``), writes
+the ten tables to ``--target`` (or to a catalog database with ``--target-database``), and prints
+the row count of each.  ``--as-of`` defaults to today and ``--loaded-at`` to now, both fixed once
+for the run.
 """
 
 from __future__ import annotations
