@@ -3,16 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from bankmarts.operators.quality import orphan_transactions, unknown_account_ids
 from bankmarts.session import checkpoint_dir
 from bankmarts.sources.raw import read_table, write_table
-
-# Unknown account ids are broadcast to the transaction scan only up to this
-# many (8 bytes each, so at most a few tens of MB); beyond it the join shuffles.
-MAX_BROADCAST_IDS = 2_000_000
-
+from bankmarts.sources.sizing import broadcast_if_small
 
 def quarantine_orphan_transactions(
     movimenti: DataFrame, conti: DataFrame, target: str, table: str = "movimenti_orfani"
@@ -21,10 +16,9 @@ def quarantine_orphan_transactions(
 
     The unknown ids are computed once and stored in the shared checkpoint
     folder; their count decides whether they are broadcast (no shuffle of the
-    transactions) or joined with a shuffle.
+    transactions) or joined with a shuffle (see :mod:`bankmarts.sources.sizing`).
     """
     checkpoint_dir(movimenti.sparkSession)
-    ids = unknown_account_ids(movimenti, conti).checkpoint()
-    small = ids.count() <= MAX_BROADCAST_IDS
-    write_table(orphan_transactions(movimenti, conti, F.broadcast(ids) if small else ids), target, table)
+    ids = broadcast_if_small(unknown_account_ids(movimenti, conti).checkpoint())
+    write_table(orphan_transactions(movimenti, conti, ids), target, table)
     return read_table(movimenti.sparkSession, target, table)

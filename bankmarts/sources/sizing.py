@@ -1,0 +1,26 @@
+"""Broadcasts with a proven size bound.
+
+Spark broadcasts a join side on its own only from size estimates, and not at
+all inside a streaming plan.  Where a job knows a side is reused many times
+(every micro-batch of a stream, every transaction of a quarantine scan), it
+counts the side once and marks it for broadcast only under a row limit;
+above the limit the join keeps its shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# At most this many rows of a few narrow columns (ids and short codes), a few
+# tens of MB, are broadcast to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    Runs one count, so ``df`` should be stored or cheap to count (a Parquet
+    count reads only file footers).
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df

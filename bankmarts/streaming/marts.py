@@ -33,6 +33,7 @@ from bankmarts.operators import flows
 from bankmarts.operators.customers import transaction_kpi_columns, window_transactions_with_owner
 from bankmarts.sources.raw import read_table, write_table
 from bankmarts.sources.schemas import MOVIMENTI
+from bankmarts.sources.sizing import broadcast_if_small
 from bankmarts.streaming.changelog import compact, latest_rows, read_log, write_batch
 
 MONEY_SUM = "decimal(28,2)"
@@ -102,11 +103,19 @@ def await_all(queries: list[StreamingQuery]) -> None:
                 query.stop()
 
 
+def _stored(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """A static join side, stored once per start and broadcast if its count proves it small.
+
+    Joins inside a streaming plan get no adaptive execution, so without the
+    broadcast every micro-batch would shuffle the whole static side.
+    """
+    write_table(df, folder, name)
+    return broadcast_if_small(read_table(df.sparkSession, folder, name))
+
+
 def _stored_dimension(conti: DataFrame, clienti: DataFrame, folder: str) -> DataFrame:
-    """The account dimension, stored once per start so micro-batches join a plain table."""
-    spark = conti.sparkSession
-    write_table(flows.account_dimension(conti, clienti), folder, "accounts")
-    return read_table(spark, folder, "accounts")
+    """The account dimension (accounts with their owner's attributes), stored once per start."""
+    return _stored(flows.account_dimension(conti, clienti), folder, "accounts")
 
 
 def stream_enriched_transactions(
@@ -170,7 +179,8 @@ def stream_transaction_kpis(
     never create or change a customer row.  With ``compact_every`` the
     change log is compacted after every that many batches.
     """
-    kpis = window_transactions_with_owner(stream, conti, as_of, months).groupBy("cliente_id").agg(
+    owners = _stored(conti.select("conto_id", "cliente_id"), folders.dimension, "owners")
+    kpis = window_transactions_with_owner(stream, owners, as_of, months).groupBy("cliente_id").agg(
         *transaction_kpi_columns()
     )
     spark = stream.sparkSession
