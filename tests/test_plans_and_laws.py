@@ -143,3 +143,32 @@ def test_broadcast_only_under_the_counted_limit(spark):
         assert "BroadcastHashJoin" not in plan_text(big.join(broadcast_if_small(small, max_rows=9), "k"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_hot_account_join_is_split_by_adaptive_execution(spark):
+    """The account holding a tenth of all transactions gets its join partition split at run time.
+
+    Splitting works on map outputs, so the single-file input is first spread
+    over several scan tasks, as a large table would be.
+    """
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16KB",
+    }
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        raw = read_raw_tables(spark, raw_dir("sf0.1"))
+        enriched = flows.enriched_transactions(raw.movimenti.repartition(16), raw.conti, raw.clienti)
+        enriched.collect()
+        assert "SortMergeJoin(skew=true)" in plan_text(enriched)
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
