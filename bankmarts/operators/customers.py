@@ -76,28 +76,34 @@ def _transaction_parts() -> list[Column]:
     ]
 
 
-def _kpis_from_parts(parts: DataFrame, conti: DataFrame) -> DataFrame:
-    """Per-customer transaction KPIs from additive partials keyed by account (and possibly more)."""
+_TRANSACTION_PART_NAMES = (
+    "n", "inflow", "outflow", "net", "n_amount", "n_salary", "salary", "n_card", "n_investment", "investment",
+)
+
+
+def _kpi_aggregates() -> list[Column]:
+    """Per-customer transaction KPIs as aggregates over additive partials (amounts in cents)."""
     def total(name: str) -> Column:
         return from_cents(F.sum(name))
 
-    return (
-        parts.join(_owners(conti), "conto_id")
-        .groupBy("cliente_id")
-        .agg(
-            F.sum("n").alias("num_movimenti_12m"),
-            total("inflow").alias("tot_entrate_12m"),
-            total("outflow").alias("tot_uscite_12m"),
-            total("net").alias("saldo_netto_12m"),
-            mean_from_cents(F.sum("net"), F.sum("n_amount")).alias("importo_medio"),
-            F.sum("n_salary").alias("num_stipendi"),
-            total("salary").alias("tot_stipendi"),
-            F.sum("n_card").alias("num_pag_carta"),
-            F.sum("n_investment").alias("num_investimenti"),
-            total("investment").alias("tot_investimenti"),
-            F.max("last_date").alias("data_ultimo_movimento"),
-        )
-    )
+    return [
+        F.sum("n").alias("num_movimenti_12m"),
+        total("inflow").alias("tot_entrate_12m"),
+        total("outflow").alias("tot_uscite_12m"),
+        total("net").alias("saldo_netto_12m"),
+        mean_from_cents(F.sum("net"), F.sum("n_amount")).alias("importo_medio"),
+        F.sum("n_salary").alias("num_stipendi"),
+        total("salary").alias("tot_stipendi"),
+        F.sum("n_card").alias("num_pag_carta"),
+        F.sum("n_investment").alias("num_investimenti"),
+        total("investment").alias("tot_investimenti"),
+        F.max("last_date").alias("data_ultimo_movimento"),
+    ]
+
+
+def _kpis_from_parts(parts: DataFrame, conti: DataFrame) -> DataFrame:
+    """Per-customer transaction KPIs from additive partials keyed by account (and possibly more)."""
+    return parts.join(_owners(conti), "conto_id").groupBy("cliente_id").agg(*_kpi_aggregates())
 
 
 def transaction_kpis(movimenti: DataFrame, conti: DataFrame, as_of: DateLike, months: int = 12) -> DataFrame:
@@ -114,11 +120,9 @@ def transaction_kpis(movimenti: DataFrame, conti: DataFrame, as_of: DateLike, mo
 def window_activity(movimenti: DataFrame, as_of: DateLike, months: int = 12) -> DataFrame:
     """Per (account, category): trailing-window partials of the transaction KPIs and of completed spending.
 
-    The customer refresh needs both the KPIs (all statuses) and the top
-    spending category (completed outflows).  Storing this one aggregate (with
-    ``checkpoint``) and deriving both from it reads the transaction table once
-    instead of twice.  In a single lazy plan the two uses prune different
-    columns, so Spark would not share it; there the separate functions are better.
+    The customer mart needs both the KPIs (all statuses) and the top spending
+    category (completed outflows); :func:`customer_window_summary` derives
+    both from this one aggregate, so the transaction table is read once.
     """
     cents = to_cents(F.col("importo"))
     spend = (F.col("stato") == codes.TRANSACTION_COMPLETED) & (cents < 0)
@@ -133,9 +137,59 @@ def window_activity(movimenti: DataFrame, as_of: DateLike, months: int = 12) ->
     )
 
 
-def transaction_kpis_from_activity(activity: DataFrame, conti: DataFrame) -> DataFrame:
-    """:func:`transaction_kpis` from :func:`window_activity`."""
-    return _kpis_from_parts(activity, conti)
+TRANSACTION_KPI_NAMES = (
+    "num_movimenti_12m", "tot_entrate_12m", "tot_uscite_12m", "saldo_netto_12m", "importo_medio",
+    "num_stipendi", "tot_stipendi", "num_pag_carta", "num_investimenti", "tot_investimenti",
+    "data_ultimo_movimento",
+)
+
+
+def customer_window_summary(movimenti: DataFrame, conti: DataFrame, as_of: DateLike, months: int = 12) -> DataFrame:
+    """Per customer with transactions in the window: the 12-month KPIs and the top spending category, in one pass.
+
+    The transaction table is read once: :func:`window_activity` per (account,
+    category), summed per (customer, category), then per customer.  The top
+    category is the smallest (minus spend, category is NULL, category)
+    triple among categories with completed outflows, which is the ranking of
+    :func:`top_spend_category` without a window.  ``categoria_top`` and
+    ``tot_speso`` are NULL for a customer without such outflows.  Every step
+    is partially aggregated before its shuffle.
+    """
+    per_category = (
+        window_activity(movimenti, as_of, months)
+        .join(_owners(conti), "conto_id")
+        .groupBy("cliente_id", "categoria")
+        .agg(
+            *(F.sum(name).alias(name) for name in _TRANSACTION_PART_NAMES),
+            F.max("last_date").alias("last_date"),
+            F.sum("spent").alias("spent"),
+            F.sum("n_spent").alias("n_spent"),
+        )
+    )
+    ranking = F.struct(
+        (-F.col("spent")).alias("neg_spent"),
+        F.col("categoria").isNull().alias("null_category"),
+        F.col("categoria").alias("categoria"),
+    )
+    return (
+        per_category.groupBy("cliente_id")
+        .agg(*_kpi_aggregates(), F.min(F.when(F.col("n_spent") > 0, ranking)).alias("top"))
+        .select(
+            "cliente_id", *TRANSACTION_KPI_NAMES,
+            F.col("top.categoria").alias("categoria_top"),
+            from_cents(-F.col("top.neg_spent")).alias("tot_speso"),
+        )
+    )
+
+
+def transaction_kpis_from_summary(summary: DataFrame) -> DataFrame:
+    """:func:`transaction_kpis` from :func:`customer_window_summary`."""
+    return summary.select("cliente_id", *TRANSACTION_KPI_NAMES)
+
+
+def top_spend_category_from_summary(summary: DataFrame) -> DataFrame:
+    """:func:`top_spend_category` from :func:`customer_window_summary`."""
+    return summary.filter(F.col("tot_speso").isNotNull()).select("cliente_id", "categoria_top", "tot_speso")
 
 
 def transaction_kpi_columns() -> list[Column]:
@@ -243,14 +297,6 @@ def top_spend_category(movimenti: DataFrame, conti: DataFrame, as_of: DateLike,
     return _top_category(_spend_from_parts(_spend_per_account(movimenti, as_of, months), conti))
 
 
-def top_spend_category_from_activity(activity: DataFrame, conti: DataFrame) -> DataFrame:
-    """:func:`top_spend_category` from :func:`window_activity`."""
-    parts = activity.filter(F.col("n_spent") > 0).select(
-        "conto_id", "categoria", "spent", F.col("n_spent").alias("n")
-    )
-    return _top_category(_spend_from_parts(parts, conti))
-
-
 def customer_360(
     clienti: DataFrame,
     pacchetti: DataFrame,
@@ -329,19 +375,18 @@ def build_customer_360(
 ) -> DataFrame:
     """The customer 360 mart straight from the raw tables, as one lazy plan.
 
-    The transaction KPIs and the top category are planned separately, so each
-    scan of the transaction table reads only its own columns and the spending
-    branch takes its status and sign filters down to the scan.  (Refreshes,
-    which store their staging tables, instead materialise one shared pass:
-    see :func:`window_activity`.)
+    The transaction KPIs and the top category come from one pass over the
+    transaction window (:func:`customer_window_summary`), so the plan scans
+    the transaction table once.
     """
+    summary = customer_window_summary(movimenti, conti, as_of)
     return customer_360(
         clienti,
         pacchetti,
         account_kpis(conti, as_of),
-        transaction_kpis(movimenti, conti, as_of),
+        transaction_kpis_from_summary(summary),
         complaint_kpis(reclami),
-        top_spend_category(movimenti, conti, as_of),
+        top_spend_category_from_summary(summary),
         as_of,
         loaded_at,
     )

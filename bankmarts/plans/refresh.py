@@ -26,9 +26,9 @@ from bankmarts.operators.customers import (
     account_kpis,
     complaint_kpis,
     customer_360,
-    top_spend_category_from_activity,
-    transaction_kpis_from_activity,
-    window_activity,
+    customer_window_summary,
+    top_spend_category_from_summary,
+    transaction_kpis_from_summary,
 )
 from bankmarts.operators.flows import enriched_transactions, monthly_segment_flows
 from bankmarts.operators.packages import package_complaint_kpis, package_customer_kpis, package_performance
@@ -78,13 +78,12 @@ def refresh_customers(
 
     def transaction_tables() -> None:
         # One pass over the transaction window feeds both transaction staging
-        # tables; the checkpoint stores it in shared storage and cuts the lineage.
-        activity = window_activity(raw.movimenti, as_of).checkpoint()
+        # tables; the checkpoint stores the per-customer summary in shared
+        # storage and cuts the lineage there.
+        summary = customer_window_summary(raw.movimenti, raw.conti, as_of).checkpoint()
         run_concurrently(
-            lambda: write_table(transaction_kpis_from_activity(activity, raw.conti), target, "stg_cliente_movimenti"),
-            lambda: write_table(
-                top_spend_category_from_activity(activity, raw.conti), target, "stg_cliente_categoria_spesa"
-            ),
+            lambda: write_table(transaction_kpis_from_summary(summary), target, "stg_cliente_movimenti"),
+            lambda: write_table(top_spend_category_from_summary(summary), target, "stg_cliente_categoria_spesa"),
         )
 
     run_concurrently(
