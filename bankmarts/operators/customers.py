@@ -303,7 +303,7 @@ def customer_360(
     accounts: DataFrame,
     transactions: DataFrame,
     complaints: DataFrame,
-    top_category: DataFrame,
+    top_category: DataFrame | None,
     as_of: DateLike,
     loaded_at: TimestampLike,
 ) -> DataFrame:
@@ -312,9 +312,11 @@ def customer_360(
     ``accounts``, ``transactions``, ``complaints`` and ``top_category`` are the
     outputs of :func:`account_kpis`, :func:`transaction_kpis`,
     :func:`complaint_kpis` and :func:`top_spend_category` (or those tables read
-    back).  Account and transaction KPIs stay NULL without a match; complaint
-    counts and refunds become 0.  All joins are on one key and every right
-    side has one row per key, so the row count is that of ``clienti``.
+    back).  With ``top_category=None``, ``transactions`` must carry
+    ``categoria_top`` itself, as :func:`customer_window_summary` does, and one
+    join brings both.  Account and transaction KPIs stay NULL without a match;
+    complaint counts and refunds become 0.  All joins are on one key and every
+    right side has one row per key, so the row count is that of ``clienti``.
     """
     package = pacchetti.select(
         "pacchetto_id", F.col("nome").alias("pacchetto_nome"), "canone_mensile"
@@ -326,21 +328,22 @@ def customer_360(
         "cliente_id", "num_movimenti_12m", "tot_entrate_12m", "tot_uscite_12m", "saldo_netto_12m",
         "num_stipendi", "tot_stipendi", "num_pag_carta", "num_investimenti", "tot_investimenti",
         "data_ultimo_movimento",
+        *([F.col("categoria_top").alias("categoria_spesa_top")] if top_category is None else []),
     )
     comp = complaints.select(
         "cliente_id", "num_reclami_totali", "num_reclami_aperti", "num_reclami_priorita_alta",
         "tot_rimborsi", "soddisfazione_media",
     )
-    top = top_category.select("cliente_id", F.col("categoria_top").alias("categoria_spesa_top"))
-
     joined = (
         clienti.withColumnRenamed("stato", "stato_cliente")
         .join(package, "pacchetto_id", "left")
         .join(acc, "cliente_id", "left")
         .join(tx, "cliente_id", "left")
         .join(comp, "cliente_id", "left")
-        .join(top, "cliente_id", "left")
     )
+    if top_category is not None:
+        top = top_category.select("cliente_id", F.col("categoria_top").alias("categoria_spesa_top"))
+        joined = joined.join(top, "cliente_id", "left")
 
     def zero(name: str) -> Column:
         return F.coalesce(F.col(name), F.lit(0)).alias(name)
@@ -376,17 +379,16 @@ def build_customer_360(
     """The customer 360 mart straight from the raw tables, as one lazy plan.
 
     The transaction KPIs and the top category come from one pass over the
-    transaction window (:func:`customer_window_summary`), so the plan scans
-    the transaction table once.
+    transaction window (:func:`customer_window_summary`), joined once, so the
+    plan scans the transaction table once.
     """
-    summary = customer_window_summary(movimenti, conti, as_of)
     return customer_360(
         clienti,
         pacchetti,
         account_kpis(conti, as_of),
-        transaction_kpis_from_summary(summary),
+        customer_window_summary(movimenti, conti, as_of),
         complaint_kpis(reclami),
-        top_spend_category_from_summary(summary),
+        None,
         as_of,
         loaded_at,
     )
