@@ -9,7 +9,9 @@ share of them.  Every transaction KPI is therefore first aggregated per
 account (``conto_id``) with map-side partial aggregation, and only those
 account-level rows are joined to ``conti`` and regrouped per customer.  A hot
 account collapses to one row before any shuffle, and the join moves
-account-sized rather than transaction-sized data.
+account-sized rather than transaction-sized data.  The customer mart takes
+its transaction KPIs and top spending category from one such pass
+(:func:`customer_window_summary`).
 """
 
 from __future__ import annotations
