@@ -172,3 +172,15 @@ def test_hot_account_join_is_split_by_adaptive_execution(spark):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def test_summary_and_flows_do_not_depend_on_partitioning(spark):
+    raw = read_raw_tables(spark, raw_dir("odd"))
+    moved = raw.movimenti.repartition(11, "movimento_id")
+    accounts = raw.conti.repartition(3)
+    base = customers.customer_window_summary(raw.movimenti, raw.conti, "2025-01-15")
+    again = customers.customer_window_summary(moved, accounts, "2025-01-15")
+    assert_same_rows(again, [tuple(r) for r in base.collect()], digits=15)
+    flows_base = flows.flows_from_raw(raw.movimenti, raw.conti, raw.clienti)
+    flows_again = flows.flows_from_raw(moved, accounts, raw.clienti.repartition(5))
+    assert_same_rows(flows_again, [tuple(r) for r in flows_base.collect()], digits=15)
