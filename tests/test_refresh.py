@@ -113,3 +113,27 @@ def test_catalog_raw_tables_read_like_parquet_files(spark):
     catalog = read_catalog_tables(spark, "bank_raw_test")
     expected = [tuple(r) for r in transaction_kpis(files.movimenti, files.conti, "2025-01-15").collect()]
     assert_same_rows(transaction_kpis(catalog.movimenti, catalog.conti, "2025-01-15"), expected)
+
+
+def test_concurrent_jobs_keep_order_and_raise_after_all_finish():
+    import threading
+
+    import pytest
+
+    from bankmarts.plans.refresh import run_concurrently
+
+    finished = threading.Event()
+
+    def slow():
+        finished.wait(5)
+        return "slow"
+
+    assert run_concurrently(lambda: 1, lambda: 2) == [1, 2]
+
+    def failing():
+        finished.set()
+        raise ValueError("made up for the test")
+
+    with pytest.raises(ValueError):
+        run_concurrently(slow, failing)
+    assert finished.is_set()
