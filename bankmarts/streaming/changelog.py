@@ -31,8 +31,21 @@ def _path(folder: str, *parts: str) -> str:
     return "/".join([folder.rstrip("/"), *parts])
 
 
-def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
-    """Store the rows of one micro-batch, replacing any earlier attempt of the same batch."""
+# Files written per batch of change rows.  The output of a stateful
+# micro-batch has one partition per state partition (often hundreds, mostly
+# tiny); change rows are bounded by the batch size, so a few files suffice.
+CHANGE_FILES = 8
+
+
+def write_batch(rows: DataFrame, folder: str, batch_id: int, files: int | None = None) -> None:
+    """Store the rows of one micro-batch, replacing any earlier attempt of the same batch.
+
+    With ``files`` the rows are first shuffled into that many partitions, so
+    the batch becomes that many files; the stage before keeps its own
+    parallelism (a ``coalesce`` would not).
+    """
+    if files:
+        rows = rows.repartition(files)
     rows.write.mode("overwrite").parquet(_path(folder, f"{BATCH}={batch_id}"))
 
 

@@ -34,7 +34,7 @@ from bankmarts.operators.customers import transaction_kpi_columns, window_transa
 from bankmarts.sources.raw import read_table, write_table
 from bankmarts.sources.schemas import MOVIMENTI
 from bankmarts.sources.sizing import broadcast_if_small
-from bankmarts.streaming.changelog import compact, latest_rows, read_log, write_batch
+from bankmarts.streaming.changelog import CHANGE_FILES, compact, latest_rows, read_log, write_batch
 
 MONEY_SUM = "decimal(28,2)"
 
@@ -186,7 +186,7 @@ def stream_transaction_kpis(
     spark = stream.sparkSession
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        write_batch(changed.select(*KPI_SCHEMA.fieldNames()), folders.output, batch_id)
+        write_batch(changed.select(*KPI_SCHEMA.fieldNames()), folders.output, batch_id, files=CHANGE_FILES)
         if _due(batch_id, compact_every):
             compact_transaction_kpis(spark, folders)
 
@@ -263,7 +263,7 @@ def stream_monthly_segment_flows(
         log = f"{folders.root}/{name}"
 
         def upsert(changed: DataFrame, batch_id: int, log: str = log) -> None:
-            write_batch(changed, log, batch_id)
+            write_batch(changed, log, batch_id, files=CHANGE_FILES)
             if _due(batch_id, compact_every):
                 compact(spark, log, _GROUP_KEYS, changed.schema)
 
