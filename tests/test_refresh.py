@@ -137,3 +137,22 @@ def test_concurrent_jobs_keep_order_and_raise_after_all_finish():
     with pytest.raises(ValueError):
         run_concurrently(slow, failing)
     assert finished.is_set()
+
+
+def test_customer_staging_tables_equal_the_standalone_transforms(spark, scratch):
+    from bankmarts.operators import customers
+    from bankmarts.sources.raw import read_raw_tables
+    from tests.conftest import raw_dir
+
+    raw = read_raw_tables(spark, raw_dir("odd"))
+    refresh.refresh_customers(raw, scratch, "2025-01-15", "2025-01-16 02:00:00")
+    expected = {
+        "stg_cliente_conti": customers.account_kpis(raw.conti, "2025-01-15"),
+        "stg_cliente_movimenti": customers.transaction_kpis(raw.movimenti, raw.conti, "2025-01-15"),
+        "stg_cliente_reclami": customers.complaint_kpis(raw.reclami),
+        "stg_cliente_categoria_spesa": customers.top_spend_category(raw.movimenti, raw.conti, "2025-01-15"),
+    }
+    for name, frame in expected.items():
+        stored = read_table(spark, scratch, name)
+        assert stored.columns == frame.columns, name
+        assert_same_rows(stored, [tuple(r) for r in frame.collect()])
