@@ -8,8 +8,20 @@ vec_id, embedding and label.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from bankmarts.llm import embedding_dedup, line_dedup, mixing, ngram_join, quality
+from pyspark.sql import functions as F
+
+from bankmarts.llm import (
+    embedding_dedup,
+    likelihood,
+    line_dedup,
+    mixing,
+    ngram_join,
+    passages,
+    pieces,
+    quality,
+    repeats,
+    toxicity,
+)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,3 +51,32 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of the sources takes, to weights 5, 2, 1 in turn."""
     return mixing.mix(_documents(spark, folder)).drop("source", "copies")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    return pieces.encode(_documents(spark, folder), pieces.read_model())
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's bytes in 400-byte strings that start more than once in the corpus, and a hash of the rest."""
+    return repeats.remove_repeats(_documents(spark, folder))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's pseudo-log-likelihood under a network trained on all documents."""
+    return likelihood.score(_documents(spark, folder))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score, learned from the labels of three quarters of the documents."""
+    documents = _documents(spark, folder)
+    field = toxicity.train(documents, spark.read.parquet(f"{folder}/labels.parquet"))
+    return toxicity.score(documents, field).select(
+        "doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score", "predicted", "spans"
+    )
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Fuzzy passages of 50 words and more that documents share with earlier ones."""
+    return passages.shared_passages(_documents(spark, folder))
