@@ -132,4 +132,7 @@ def judge(
     rejected = F.when(F.col("base_failed"), True)
     for name in order:
         rejected = rejected.when(rules[name], True)
-    return base_measures(raw).withColumn("kept", ~rejected.otherwise(False)).drop("text", "n_lines")
+    judged = base_measures(raw).withColumn("kept", ~rejected.otherwise(False)).drop("text", "n_lines")
+    # Stored, a few numbers per document: a filter on the result would otherwise be
+    # pushed down and measure every text again for each of its words.
+    return judged.checkpoint()
