@@ -90,8 +90,8 @@ def _rows(documents: DataFrame, width: int, percent: int, common: np.ndarray) ->
     return documents.mapInArrow(describe, "doc_id long, n_shingles long, print binary, columns array<long>, blocks binary")
 
 
-def _within_blocks(pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose counts per block allow enough overlap."""
+def _within_blocks(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """The different pairs whose counts per block allow enough overlap."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,7 +103,9 @@ def _within_blocks(pairs: DataFrame, percent: int) -> DataFrame:
             enough = 100 * most >= percent * (left.sum(1) + right.sum(1) - most)
             yield batch.select(["a", "b"]).filter(pa.array(enough))
 
-    return pairs.mapInArrow(keep, "a long, b long").distinct()
+    blocks = rows.select("doc_id", "blocks")
+    counted = pairs.distinct().join(blocks.toDF("a", "a_blocks"), "a").join(blocks.toDF("b", "b_blocks"), "b")
+    return counted.mapInArrow(keep, "a long, b long").distinct()
 
 
 def _links(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
@@ -148,13 +150,13 @@ def similar_groups(
     same = worded.groupBy("n_shingles", "print").agg(F.min("doc_id").alias("rep"))
     twins = worded.join(same, ["n_shingles", "print"]).where("doc_id <> rep").select("doc_id", "rep")
 
-    entries = (
-        worded.join(same.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi")
-        .select("doc_id", "n_shingles", "blocks", F.posexplode("columns").alias("place", "column"))
+    entries = worded.join(same.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi").select(
+        "doc_id", "n_shingles", F.posexplode("columns").alias("place", "column")
     )
-    leader = F.min(F.struct("place", "doc_id", "n_shingles", "blocks")).alias("leader")
-    led = entries.groupBy("column").agg(F.count("*").alias("n"), leader).where("n > 1").select("column", "leader")
-    entries = entries.join(led, "column").checkpoint()
+    repeated = entries.groupBy("column").agg(F.count("*").alias("n")).where("n > 1").select("column")
+    entries = entries.join(repeated, "column").checkpoint()
+    leaders = entries.groupBy("column").agg(F.min(F.struct("place", "doc_id", "n_shingles")).alias("leader"))
+    entries = entries.join(leaders, "column")
 
     def possible(a: str, b: str) -> F.Column:
         """Whether two entries of a column leave room for enough overlap after it."""
@@ -162,19 +164,14 @@ def similar_groups(
         most = F.least(*[F.col(f"{x}.n_shingles") - F.col(f"{x}.place") for x in (a, b)])
         return (100 + percent) * most >= percent * sizes
 
-    def pairs(df: DataFrame, a: str, b: str) -> DataFrame:
+    def links(df: DataFrame, a: str, b: str) -> DataFrame:
+        """The links between the entries of a column in ``a`` and ``b``."""
         ids = [F.col(f"{x}.doc_id") for x in (a, b)]
-        blocks = [
-            F.when(first, F.col(f"{a}.blocks")).otherwise(F.col(f"{b}.blocks")) for first in (ids[0] < ids[1], ids[0] > ids[1])
-        ]
-        chosen = df.where(ids[0] != ids[1]).where(possible(a, b))
-        return chosen.select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b"),
-                             blocks[0].alias("a_blocks"), blocks[1].alias("b_blocks"))
-
-    own = F.struct("place", "doc_id", "n_shingles", "blocks").alias("own")
-    to_leader = pairs(entries.select(own, "leader"), "own", "leader")
-    links = _links(_within_blocks(to_leader, percent).checkpoint(), documents, width, percent).checkpoint()
-    groups = connected_components(links)
+        pairs = df.where(ids[0] != ids[1]).where(possible(a, b)).select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b"))
+        return _links(_within_blocks(pairs, rows, percent).checkpoint(), documents, width, percent).checkpoint()
+
+    own = F.struct("place", "doc_id", "n_shingles").alias("own")
+    groups = connected_components(links(entries.select(own, "leader"), "own", "leader"))
 
     # Documents outside their leader's component meet every other component of the column.
     named = (
@@ -185,9 +182,8 @@ def similar_groups(
     )
     outside = named.where("group <> leader_group").select("column", F.col("own").alias("other"), F.col("group").alias("other_group"))
     across = named.join(outside, "column").where("group <> other_group").where("group = leader_group OR own.doc_id < other.doc_id")
-    more = _links(_within_blocks(pairs(across, "own", "other"), percent).checkpoint(), documents, width, percent)
 
-    found = connected_components(groups.toDF("a", "b").union(more).union(twins))
+    found = connected_components(groups.toDF("a", "b").union(links(across, "own", "other")).union(twins))
     return rows.select("doc_id", "n_shingles").join(found.toDF("doc_id", "component_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
