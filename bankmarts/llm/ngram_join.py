@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from bankmarts.llm.components import connected_components
 from bankmarts.llm.hashing import mixed, shingle_hashes, text_chunks, word_hashes
-from bankmarts.session import checkpoint_dir
+from bankmarts.session import checkpoint_dir, fresh_folder
 
 BLOCKS = 64
 # Common n-grams are counted in this many hashed cells, 4 bytes each; the
@@ -116,8 +116,10 @@ def _links(pairs: DataFrame, documents: DataFrame, width: int, percent: int) ->
             held = [x.view(np.int64) for x in document_sets(batch.column(1), width)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(held, pa.list_(pa.int64()))], ["id", "held"])
 
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    held = documents.join(ids, "doc_id", "left_semi").mapInArrow(sets, "id long, held array<long>").checkpoint()
+    # Written and read back, so that Spark knows how few ids there are before it decides to shuffle the texts.
+    spark, table = documents.sparkSession, fresh_folder(documents.sparkSession, "compared-ids")
+    pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct().write.parquet(table)
+    held = documents.join(spark.read.parquet(table), "doc_id", "left_semi").mapInArrow(sets, "id long, held array<long>").checkpoint()
     overlap = F.size(F.array_intersect("a_held", "b_held"))
     union = F.size("a_held") + F.size("b_held") - overlap
     return (
