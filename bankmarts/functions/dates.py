@@ -29,10 +29,12 @@ def resolve_as_of(as_of: dt.date | str | None = None) -> dt.date:
 
 
 def resolve_loaded_at(loaded_at: dt.datetime | str | None = None) -> dt.datetime:
-    """Fix the load stamp once for a run; ``None`` means now, in UTC, to the second."""
+    """Fix the load stamp once for a run; ``None`` means now, to the second.
+
+    The present keeps its time zone, so the same instant is stored wherever the process runs.
+    """
     if loaded_at is None:
-        now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-        return now.replace(tzinfo=None)
+        return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     if isinstance(loaded_at, dt.datetime):
         return loaded_at
     return dt.datetime.fromisoformat(str(loaded_at))

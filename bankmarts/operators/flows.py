@@ -267,13 +267,13 @@ def digital_share_by_segment(movimenti: DataFrame, conti: DataFrame, clienti: Da
 
 
 def approx_monthly_active_customers(
-    movimenti: DataFrame, conti: DataFrame, clienti: DataFrame, rsd: float = 0.01
+    movimenti: DataFrame, conti: DataFrame, clienti: DataFrame, sketch_bits: int = 14
 ) -> DataFrame:
-    """Exact transaction counts and a HyperLogLog++ estimate of distinct customers per month and segment.
+    """Exact transaction counts and a HyperLogLog estimate of distinct customers per month and segment.
 
     The sketch keeps a fixed-size state per group, so a hot segment costs
     the same memory as a small one, and repeated rows never change it.  With
-    ``rsd=0.01`` an estimate is within a few percent of the exact count.
+    2**14 registers an estimate is within a few percent of the exact count, small groups included.
     """
     per_account = (
         completed(movimenti)
@@ -287,7 +287,7 @@ def approx_monthly_active_customers(
         .groupBy("mese", "segmento")
         .agg(
             F.sum("n").alias("num_movimenti"),
-            F.greatest(F.approx_count_distinct("cliente_id", rsd), F.lit(1)).cast("bigint").alias(
+            F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("cliente_id", sketch_bits)), F.lit(1)).cast("bigint").alias(
                 "num_clienti_attivi_stima"
             ),
         )

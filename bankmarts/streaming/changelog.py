@@ -49,18 +49,26 @@ def write_batch(rows: DataFrame, folder: str, batch_id: int, files: int | None =
     rows.write.mode("overwrite").parquet(_path(folder, f"{BATCH}={batch_id}"))
 
 
+def _raise_unless_missing(error: AnalysisException) -> None:
+    """Only a folder that nothing has been written to yet counts as an empty log."""
+    if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        raise error
+
+
 def read_log(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Every stored batch, with its ``batch_id``; empty with ``schema`` before the first batch."""
     try:
         return spark.read.parquet(folder)
-    except AnalysisException:
+    except AnalysisException as error:
+        _raise_unless_missing(error)
         return spark.createDataFrame([], StructType([*schema.fields, StructField(BATCH, IntegerType())]))
 
 
 def _newest_snapshot(spark: SparkSession, folder: str) -> int | None:
     try:
         markers = spark.read.parquet(_path(folder, SNAPSHOTS_DONE))
-    except AnalysisException:
+    except AnalysisException as error:
+        _raise_unless_missing(error)
         return None
     return markers.agg(F.max("upto")).first()[0]
 

@@ -38,6 +38,9 @@ from bankmarts.streaming.changelog import CHANGE_FILES, compact, latest_rows, re
 
 MONEY_SUM = "decimal(28,2)"
 
+# A century: by default Spark skips files a week older than the newest one it has read.
+MAX_FILE_AGE = "36500d"
+
 # Columns of the enriched transaction table, with their types.
 ENRICHED_SCHEMA = StructType(
     [
@@ -53,20 +56,21 @@ ENRICHED_SCHEMA = StructType(
 def read_transaction_stream(
     spark: SparkSession,
     folder: str,
-    file_pattern: str | None = None,
+    pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Transactions appended to ``folder`` as Parquet files, read as a stream with the declared schema.
 
-    ``file_pattern`` keeps only matching file names (for instance
-    ``movimenti*.parquet``); ``max_files_per_trigger`` bounds each micro-batch.
+    ``pattern`` keeps only the matching entries of the folder (for instance
+    ``movimenti*.parquet``), be they files or folders of
+    part files at any depth (columns are read from the files, not from folder names);
+    ``max_files_per_trigger`` bounds each micro-batch.  Files count however old
+    they are, so the stream's checkpoint remembers the name of every file it has read.
     """
-    reader = spark.readStream.schema(MOVIMENTI)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
+    reader = spark.readStream.schema(MOVIMENTI).option("maxFileAge", MAX_FILE_AGE).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{pattern}" if pattern else folder)
 
 
 @dataclass(frozen=True)

@@ -184,3 +184,12 @@ def test_summary_and_flows_do_not_depend_on_partitioning(spark):
     flows_base = flows.flows_from_raw(raw.movimenti, raw.conti, raw.clienti)
     flows_again = flows.flows_from_raw(moved, accounts, raw.clienti.repartition(5))
     assert_same_rows(flows_again, [tuple(r) for r in flows_base.collect()], digits=15)
+
+
+def test_small_groups_keep_the_five_percent_bound(spark):
+    """Thousands of months-and-segments of 1 to 30 customers, and one large group."""
+    small = spark.range(1, 3001).selectExpr("id AS g", "explode(sequence(1, 1 + id % 30)) AS k").selectExpr("g", "g * 1000 + k AS cliente_id")
+    ids = small.union(spark.range(200_000).selectExpr("0L", "id + 10000000"))
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("cliente_id", 14))
+    off = ids.groupBy("g").agg(sketch.alias("estimate"), F.count("*").alias("n")).where("abs(estimate - n) > 0.05 * n")
+    assert off.count() == 0

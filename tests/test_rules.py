@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -92,3 +93,14 @@ def test_run_parameters_resolve_once():
     assert dates.resolve_as_of("2024-06-15") == AS_OF
     assert dates.resolve_loaded_at("2024-06-16T03:00:00") == dt.datetime(2024, 6, 16, 3)
     assert isinstance(dates.resolve_as_of(None), dt.date)
+
+
+def test_the_default_load_stamp_is_the_true_instant_in_any_time_zone(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "Europe/Rome")
+    time.tzset()
+    try:
+        stamp = spark.range(1).select(dates.timestamp_col(dates.resolve_loaded_at()).cast("long")).first()[0]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert abs(stamp - time.time()) < 60

@@ -12,10 +12,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from bankmarts.operators import customers, flows
 from bankmarts.sources.raw import read_raw_tables
-from bankmarts.streaming import marts
+from bankmarts.streaming import changelog, marts
 from tests.conftest import assert_same_rows, raw_dir
 
 AS_OF = "2025-01-15"
@@ -113,3 +114,34 @@ def test_streamed_enriched_rows_are_appended_exactly_once(spark, scratch, landin
     expected = flows.enriched_transactions(raw.movimenti, raw.conti, raw.clienti)
     assert_same_rows(marts.read_enriched_output(spark, folders).select(*flows.ENRICHED_COLUMNS),
                      [tuple(r) for r in expected.collect()])
+
+
+@pytest.mark.parametrize("layout", ["one file", "part files", "sub-folders"])
+def test_streams_read_every_row_of_a_table_stored_as_a_folder(spark, scratch, layout):
+    """A century-old file date must not matter either; the rows are those of the batch table."""
+    source = raw_dir("sf0.001")
+    raw, table = read_raw_tables(spark, source), f"{scratch}/movimenti.parquet"
+    if layout == "sub-folders":
+        for part in range(2):
+            raw.movimenti.where(F.col("movimento_id") % 2 == part).write.parquet(f"{table}/load={part}")
+    else:
+        raw.movimenti.repartition(1 if layout == "one file" else 4).write.parquet(table)
+    for file in Path(table).rglob("*.parquet"):
+        if "part-00001" in file.name:
+            os.utime(file, (10**9, 10**9))
+    folders = marts.StreamFolders(f"{scratch}/enriched")
+
+    def start(**kw):
+        stream = marts.read_transaction_stream(spark, scratch, "movimenti*.parquet", max_files_per_trigger=1)
+        return marts.stream_enriched_transactions(stream, raw.conti, raw.clienti, folders, **kw)
+
+    run(start)
+    expected = flows.enriched_transactions(raw.movimenti, raw.conti, raw.clienti)
+    assert_same_rows(marts.read_enriched_output(spark, folders), [tuple(r) for r in expected.collect()])
+
+
+def test_an_unreadable_change_log_raises(spark, scratch):
+    Path(scratch, "log", "batch_id=0").mkdir(parents=True)
+    Path(scratch, "log", "batch_id=0", "part-0.parquet").write_text("made up for this test: not Parquet")
+    with pytest.raises(Exception, match="(?i)parquet|read"):
+        changelog.read_log(spark, f"{scratch}/log", marts.KPI_SCHEMA).collect()
