@@ -21,11 +21,9 @@ from pyspark.sql import functions as F
 
 from bankmarts.functions import codes
 from bankmarts.functions.dates import DateLike, TimestampLike, months_back, timestamp_col, year_boundaries
-from bankmarts.functions.money import from_cents, mean_from_cents, to_cents
+from bankmarts.functions.money import MONEY_SUM, as_amount, mean_amount, sum_cents, to_cents
 from bankmarts.functions.rules import complaint_churn_risk, engagement_status, value_tier
 
-MONEY_SUM = "decimal(28,2)"
-
 
 def _window_rows(movimenti: DataFrame, as_of: DateLike, months: int) -> DataFrame:
     """Transactions dated on or after ``as_of`` less ``months`` months, with no upper bound.
@@ -59,21 +57,21 @@ def account_kpis(conti: DataFrame, as_of: DateLike) -> DataFrame:
 
 
 def _transaction_parts() -> list[Column]:
-    """Additive per-account partials of the 12-month transaction KPIs; amounts in cents."""
+    """Additive per-account partials of the 12-month transaction KPIs."""
     cents = to_cents(F.col("importo"))
     kind = F.col("tipo_operazione")
     investment = F.col("categoria") == codes.INVESTMENT
     return [
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.when(cents > 0, cents).otherwise(0)).alias("inflow"),
-        F.sum(F.when(cents < 0, cents).otherwise(0)).alias("outflow"),
-        F.sum(cents).alias("net"),
+        sum_cents(F.when(cents > 0, cents).otherwise(0)).alias("inflow"),
+        sum_cents(F.when(cents < 0, cents).otherwise(0)).alias("outflow"),
+        sum_cents(cents).alias("net"),
         F.count(cents).alias("n_amount"),
         F.count_if(kind == codes.SALARY).alias("n_salary"),
-        F.sum(F.when(kind == codes.SALARY, cents).otherwise(0)).alias("salary"),
+        sum_cents(F.when(kind == codes.SALARY, cents).otherwise(0)).alias("salary"),
         F.count_if(kind == codes.CARD_PAYMENT).alias("n_card"),
         F.count_if(investment).alias("n_investment"),
-        F.sum(F.when(investment, -cents).otherwise(0)).alias("investment"),
+        sum_cents(F.when(investment, -cents).otherwise(0)).alias("investment"),
         F.max("data_operazione").alias("last_date"),
     ]
 
@@ -84,16 +82,16 @@ _TRANSACTION_PART_NAMES = (
 
 
 def _kpi_aggregates() -> list[Column]:
-    """Per-customer transaction KPIs as aggregates over additive partials (amounts in cents)."""
+    """Per-customer transaction KPIs as aggregates over additive partials."""
     def total(name: str) -> Column:
-        return from_cents(F.sum(name))
+        return as_amount(F.sum(name))
 
     return [
         F.sum("n").alias("num_movimenti_12m"),
         total("inflow").alias("tot_entrate_12m"),
         total("outflow").alias("tot_uscite_12m"),
         total("net").alias("saldo_netto_12m"),
-        mean_from_cents(F.sum("net"), F.sum("n_amount")).alias("importo_medio"),
+        mean_amount(F.sum("net"), F.sum("n_amount")).alias("importo_medio"),
         F.sum("n_salary").alias("num_stipendi"),
         total("salary").alias("tot_stipendi"),
         F.sum("n_card").alias("num_pag_carta"),
@@ -133,7 +131,7 @@ def window_activity(movimenti: DataFrame, as_of: DateLike, months: int = 12) ->
         .groupBy("conto_id", "categoria")
         .agg(
             *_transaction_parts(),
-            F.sum(F.when(spend, -cents)).alias("spent"),
+            sum_cents(F.when(spend, -cents)).alias("spent"),
             F.count_if(spend).alias("n_spent"),
         )
     )
@@ -179,7 +177,7 @@ def customer_window_summary(movimenti: DataFrame, conti: DataFrame, as_of: DateL
         .select(
             "cliente_id", *TRANSACTION_KPI_NAMES,
             F.col("top.categoria").alias("categoria_top"),
-            from_cents(-F.col("top.neg_spent")).alias("tot_speso"),
+            as_amount(-F.col("top.neg_spent")).alias("tot_speso"),
         )
     )
 
@@ -205,15 +203,15 @@ def transaction_kpi_columns() -> list[Column]:
     investment = F.col("categoria") == codes.INVESTMENT
     return [
         F.count(F.lit(1)).alias("num_movimenti_12m"),
-        from_cents(F.sum(F.when(cents > 0, cents).otherwise(0))).alias("tot_entrate_12m"),
-        from_cents(F.sum(F.when(cents < 0, cents).otherwise(0))).alias("tot_uscite_12m"),
-        from_cents(F.sum(cents)).alias("saldo_netto_12m"),
-        mean_from_cents(F.sum(cents), F.count(cents)).alias("importo_medio"),
+        sum_cents(F.when(cents > 0, cents).otherwise(0)).alias("tot_entrate_12m"),
+        sum_cents(F.when(cents < 0, cents).otherwise(0)).alias("tot_uscite_12m"),
+        sum_cents(cents).alias("saldo_netto_12m"),
+        mean_amount(sum_cents(cents), F.count(cents)).alias("importo_medio"),
         F.count_if(kind == codes.SALARY).alias("num_stipendi"),
-        from_cents(F.sum(F.when(kind == codes.SALARY, cents).otherwise(0))).alias("tot_stipendi"),
+        sum_cents(F.when(kind == codes.SALARY, cents).otherwise(0)).alias("tot_stipendi"),
         F.count_if(kind == codes.CARD_PAYMENT).alias("num_pag_carta"),
         F.count_if(investment).alias("num_investimenti"),
-        from_cents(F.sum(F.when(investment, -cents).otherwise(0))).alias("tot_investimenti"),
+        sum_cents(F.when(investment, -cents).otherwise(0)).alias("tot_investimenti"),
         F.max("data_operazione").alias("data_ultimo_movimento"),
     ]
 
@@ -252,7 +250,7 @@ def _spend_from_parts(parts: DataFrame, conti: DataFrame) -> DataFrame:
         parts.join(_owners(conti), "conto_id")
         .groupBy("cliente_id", "categoria")
         .agg(
-            from_cents(F.sum("spent")).alias("tot_speso"),
+            as_amount(F.sum("spent")).alias("tot_speso"),
             F.sum("n").alias("num_movimenti"),
         )
     )
@@ -283,7 +281,7 @@ def _spend_per_account(movimenti: DataFrame, as_of: DateLike, months: int) -> Da
         (F.col("stato") == codes.TRANSACTION_COMPLETED) & (F.col("importo") < 0)
     )
     return spending.groupBy("conto_id", "categoria").agg(
-        F.sum(-to_cents(F.col("importo"))).alias("spent"),
+        sum_cents(-to_cents(F.col("importo"))).alias("spent"),
         F.count(F.lit(1)).alias("n"),
     )
 
@@ -479,6 +477,21 @@ def customer_classes(
     )
 
 
+def leading_customers(clienti: DataFrame, k: int = 10) -> DataFrame:
+    """The rows of ``clienti`` that :func:`top_customers` will return, found from the assets alone."""
+    return clienti.orderBy(F.desc_nulls_last("aum"), F.asc("cliente_id")).limit(k)
+
+
+def _asset_rank() -> Column:
+    """1 plus the number of customers of the same segment with strictly larger assets, NULL being the smallest."""
+    return F.rank().over(Window.partitionBy("segmento").orderBy(F.desc_nulls_last("aum"))).cast("bigint")
+
+
+def leading_customers_per_segment(clienti: DataFrame, k: int = 10) -> DataFrame:
+    """The rows of ``clienti`` that :func:`top_customers_per_segment` will return, found from the assets alone."""
+    return clienti.withColumn("posizione", _asset_rank()).filter(F.col("posizione") <= k).select(*clienti.columns)
+
+
 def top_customers(customers: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` customers with the largest assets, NULL assets last, in descending order.
 
@@ -499,10 +512,9 @@ def top_customers_per_segment(customers: DataFrame, k: int = 10) -> DataFrame:
     lets Catalyst add a per-partition group limit before the shuffle, so a
     large segment sends only its local leaders to the task that ranks it.
     """
-    order = Window.partitionBy("segmento").orderBy(F.desc_nulls_last("aum"))
     return (
         customers.select("segmento", "cliente_id", "aum", "value_tier", "engagement_status")
-        .withColumn("posizione", F.rank().over(order).cast("bigint"))
+        .withColumn("posizione", _asset_rank())
         .filter(F.col("posizione") <= k)
         .select("segmento", "cliente_id", "posizione", "aum", "value_tier", "engagement_status")
     )

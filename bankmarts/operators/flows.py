@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from bankmarts.functions import codes
 from bankmarts.functions.dates import TimestampLike, month_number, timestamp_col, year_number
-from bankmarts.functions.money import from_cents, mean_from_cents, to_cents
+from bankmarts.functions.money import as_amount, mean_amount, sum_cents, to_cents
 
 ENRICHED_COLUMNS = (
     "movimento_id", "data_operazione", "tipo_operazione", "categoria", "canale", "importo", "stato",
@@ -83,17 +83,17 @@ def enriched_transactions(movimenti: DataFrame, conti: DataFrame, clienti: DataF
 
 
 def flow_parts() -> list[Column]:
-    """Additive partials of the flow measures over transaction rows; amounts in cents."""
+    """Additive partials of the flow measures over transaction rows."""
     cents = to_cents(F.col("importo"))
     kind = F.col("tipo_operazione")
     channel = F.col("canale")
     return [
         F.count(F.lit(1)).alias("n"),
         F.count(cents).alias("n_amount"),
-        F.sum(F.when(cents > 0, cents).otherwise(0)).alias("inflow"),
-        F.sum(F.when(cents < 0, cents).otherwise(0)).alias("outflow"),
-        F.sum(cents).alias("net"),
-        F.sum(F.abs(cents)).alias("abs_sum"),
+        sum_cents(F.when(cents > 0, cents).otherwise(0)).alias("inflow"),
+        sum_cents(F.when(cents < 0, cents).otherwise(0)).alias("outflow"),
+        sum_cents(cents).alias("net"),
+        sum_cents(F.abs(cents)).alias("abs_sum"),
         *(F.count_if(kind == code).alias(f"p_{name}") for name, code in TYPE_COUNTS),
         *(F.count_if(channel == code).alias(f"p_{name}") for name, code in CHANNEL_COUNTS),
         F.count_if(channel.isin(*codes.DIGITAL_CHANNELS)).alias("n_digital"),
@@ -115,14 +115,14 @@ def _merge_parts() -> list[Column]:
 def _measures(total, customers: Column) -> list[Column]:
     """Final flow measures; ``total(name)`` is the group's merged partial ``name``."""
     def mean(name: str) -> Column:
-        return mean_from_cents(total(name), total("n_amount"))
+        return mean_amount(total(name), total("n_amount"))
 
     return [
         total("n").alias("num_movimenti"),
         customers.alias("num_clienti_attivi"),
-        from_cents(total("inflow")).alias("tot_entrate"),
-        from_cents(total("outflow")).alias("tot_uscite"),
-        from_cents(total("net")).alias("flusso_netto"),
+        as_amount(total("inflow")).alias("tot_entrate"),
+        as_amount(total("outflow")).alias("tot_uscite"),
+        as_amount(total("net")).alias("flusso_netto"),
         mean("net").alias("importo_medio"),
         mean("abs_sum").alias("valore_assoluto_medio"),
         *(total(f"p_{name}").alias(name) for name, _ in TYPE_COUNTS),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from bankmarts.functions import codes
 from bankmarts.functions.dates import DateLike, TimestampLike, month_boundaries, timestamp_col
+from bankmarts.functions.money import MONEY_SUM
 from bankmarts.functions.rules import (
     churn_rate,
     complaints_per_customer,
@@ -25,8 +26,6 @@ from bankmarts.functions.rules import (
     recurring_revenue,
 )
 
-MONEY_SUM = "decimal(28,2)"
-
 
 def _subscribers(clienti: DataFrame) -> DataFrame:
     return clienti.filter(F.col("pacchetto_id").isNotNull())

@@ -20,11 +20,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bankmarts.functions.dates import DateLike
 from bankmarts.operators import customers, flows, packages, quality
 from bankmarts.plans import quarantine, refresh
 from bankmarts.session import fresh_folder
 from bankmarts.streaming import marts
-from bankmarts.sources.raw import RawTables, read_raw_tables
+from bankmarts.sources.raw import RawTables, read_raw_tables, read_table, write_table
 
 AS_OF_SETTING = "spark.bankmarts.asOf"
 LOADED_AT_SETTING = "spark.bankmarts.loadedAt"
@@ -120,9 +121,28 @@ def _customer_classes(spark: SparkSession, raw_dir: str) -> DataFrame:
     return customers.customer_classes(raw.clienti, raw.conti, raw.movimenti, raw.reclami, run_as_of(spark))
 
 
+def _classes_of(leaders: DataFrame, raw: RawTables, as_of: DateLike) -> DataFrame:
+    """The customer classes of a few customers, from their own accounts' transactions only.
+
+    Their accounts are written and read back, so that Spark knows how many
+    there are when it decides whether to broadcast them to the transactions.
+    """
+    spark = leaders.sparkSession
+    folder = fresh_folder(spark, "leaders")
+    write_table(leaders, folder, "clienti")
+    leaders = read_table(spark, folder, "clienti")
+    write_table(raw.conti.join(leaders, "cliente_id", "left_semi"), folder, "conti")
+    conti = read_table(spark, folder, "conti")
+    movimenti = raw.movimenti.join(conti, "conto_id", "left_semi")
+    reclami = raw.reclami.join(leaders, "cliente_id", "left_semi")
+    return customers.customer_classes(leaders, conti, movimenti, reclami, as_of)
+
+
 def top_customers_per_segment(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The ten customers with the largest assets in each segment, ties kept."""
-    return customers.top_customers_per_segment(_customer_classes(spark, raw_dir))
+    raw = _raw(spark, raw_dir)
+    leaders = customers.leading_customers_per_segment(raw.clienti)
+    return customers.top_customers_per_segment(_classes_of(leaders, raw, run_as_of(spark)))
 
 
 def customer_class_matrix(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -132,7 +152,8 @@ def customer_class_matrix(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def top_customers_by_aum(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The ten customers with the largest assets."""
-    return customers.top_customers(_customer_classes(spark, raw_dir))
+    raw = _raw(spark, raw_dir)
+    return customers.top_customers(_classes_of(customers.leading_customers(raw.clienti), raw, run_as_of(spark)))
 
 
 def valuable_customers_at_risk(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from bankmarts.functions.dates import DateLike, month_number
+from bankmarts.functions.money import MONEY_SUM
 from bankmarts.operators import flows
 from bankmarts.operators.customers import transaction_kpi_columns, window_transactions_with_owner
 from bankmarts.sources.raw import read_table, write_table
@@ -36,8 +37,6 @@ from bankmarts.sources.schemas import MOVIMENTI
 from bankmarts.sources.sizing import broadcast_if_small
 from bankmarts.streaming.changelog import CHANGE_FILES, compact, latest_rows, read_log, write_batch
 
-MONEY_SUM = "decimal(28,2)"
-
 # A century: by default Spark skips files a week older than the newest one it has read.
 MAX_FILE_AGE = "36500d"
 
