@@ -29,8 +29,7 @@ FREQUENT = TOKENS // 2
 CELLS = 1 << 16
 HIDDEN = 16
 AROUND = (-2, -1, 1, 2)
-# Of each document, a round masks every eighth word; all words serve as context.
-STRIDE = 8
+# The rounds take turns at masking: each word is masked in one of them, and serves as context in all.
 ROUNDS = 2
 BATCH = 4096
 
@@ -126,7 +125,7 @@ def log_probabilities(layers: list[np.ndarray], ids: np.ndarray, context: np.nda
 
 
 def train(documents: DataFrame, tokens: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
-    """Train the network on all documents; the weights come as one flat vector."""
+    """Train the network to predict every word of all documents; the weights come as one flat vector."""
     weights, context = initial_weights(), documents.sparkSession.sparkContext
     for turn in range(rounds):
         shared = context.broadcast((weights, tokens))
@@ -149,7 +148,7 @@ def train(documents: DataFrame, tokens: np.ndarray, rounds: int = ROUNDS) -> np.
             for batch in batches:
                 for _, data, edges in text_chunks(batch.column(0)):
                     ids, around, _ = masked_words(data, edges, table)
-                    waiting.append((ids[turn::STRIDE], around[turn::STRIDE]))
+                    waiting.append((ids[turn::rounds], around[turn::rounds]))
                     if sum(len(w[0]) for w in waiting) >= BATCH:
                         learn()
             if any(len(w[0]) for w in waiting):
