@@ -6,9 +6,10 @@ The network is trained here, on the corpus itself, in numpy: every task starts
 a round with the shared weights, improves them on its own part of the corpus,
 and the results are averaged, weighted by the words seen, in a tree of partial sums.
 
-Frequent words, counted over the whole corpus, have tokens of their own; all
-others share tokens by their first letters.  A token is predicted in two
-steps, first its group of 32, then its place in the group.
+The most frequent words have tokens of their own; all others share tokens by
+their first letters.  A token is predicted in two steps, first its group of 32,
+then its place in the group.  A word that shares its token has a third factor, its own share of
+the token's occurrences.  These counts are a distributed table of all different words.
 """
 
 from __future__ import annotations
@@ -22,11 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankmarts.llm.hashing import _LOWER, find_words, prefix_hashes, stretch_hashes, text_chunks
+from bankmarts.session import checkpoint_dir
 
 SIDE = 32
 TOKENS = SIDE * SIDE
 FREQUENT = TOKENS // 2
-CELLS = 1 << 16
 HIDDEN = 16
 AROUND = (-2, -1, 1, 2)
 # The rounds take turns at masking: each word is masked in one of them, and serves as context in all.
@@ -36,50 +37,53 @@ BATCH = 4096
 SHAPES = [(len(AROUND), TOKENS + 1, HIDDEN), (HIDDEN,), (HIDDEN, SIDE), (SIDE,), (SIDE, HIDDEN), (HIDDEN, SIDE), (SIDE,)]
 
 
-def word_cells(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per word: the cell of the word, the cell of its first three bytes; and the first word of each text."""
+def word_keys(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per word: its hash, and the token it has unless it is frequent; and the first word of each text."""
     starts, ends, first = find_words(data, edges)
     sums = prefix_hashes(_LOWER[data])
     whole, opening = stretch_hashes(sums, starts, ends), stretch_hashes(sums, starts, np.minimum(starts + 3, ends))
-    return (whole >> np.uint64(48)).astype(np.int64), (opening >> np.uint64(48)).astype(np.int64), first
+    return whole.view(np.int64), FREQUENT + (opening >> np.uint64(48)).astype(np.int64) % (TOKENS - FREQUENT), first
 
 
-def count_words(documents: DataFrame) -> np.ndarray:
-    """How often the words of each cell occur in all documents."""
+def count_words(documents: DataFrame) -> DataFrame:
+    """``(word, token, n)``: how often each word occurs in all documents, and its shared token."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(CELLS, np.int64)
         for batch in batches:
             for _, data, edges in text_chunks(batch.column(0)):
-                counts += np.bincount(word_cells(data, edges)[0], minlength=CELLS)
-        found = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["cell", "n"])
+                words, tokens, _ = word_keys(data, edges)
+                found, place, counts = np.unique(words, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(tokens[place]), pa.array(counts)], ["word", "token", "n"])
 
-    table = documents.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(CELLS, np.int64)
-    counts[table["cell"].to_numpy()] = table["n"].to_numpy()
-    return counts
+    counted = documents.select("text").mapInArrow(count, "word long, token long, n long")
+    return counted.groupBy("word").agg(F.min("token").alias("token"), F.sum("n").alias("n"))
 
 
-def token_table(counts: np.ndarray) -> np.ndarray:
-    """The token of each cell if it is frequent, else -1."""
-    tokens = np.full(CELLS, -1, np.int64)
-    top = np.argsort(-counts, kind="stable")[:FREQUENT]
-    tokens[top] = np.arange(FREQUENT)
-    return tokens
+def frequent_words(counts: DataFrame) -> np.ndarray:
+    """The words with tokens of their own, in the order of these tokens."""
+    return np.array([r.word for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()], np.int64)
 
 
-def masked_words(data: np.ndarray, edges: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The token of each word, the tokens around it (``TOKENS`` beyond the text), and the first word of each text."""
-    cells, openings, first = word_cells(data, edges)
-    ids = np.where(tokens[cells] >= 0, tokens[cells], FREQUENT + openings % (TOKENS - FREQUENT))
+def shares(counts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``(word, share)``: the log-probability of each word that shares its token, given the token."""
+    others = counts.where(~F.col("word").isin(frequent.tolist()))
+    totals = others.groupBy("token").agg(F.sum("n").alias("total"))
+    return others.join(F.broadcast(totals), "token").select("word", F.log(F.col("n") / F.col("total")).alias("share"))
+
+
+def masked_words(data: np.ndarray, edges: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The token of each word, the tokens around it (``TOKENS`` beyond the text), the first word of each text, and the words."""
+    words, ids, first = word_keys(data, edges)
+    order = np.argsort(frequent)
+    nearest = order[np.minimum(np.searchsorted(frequent, words, sorter=order), len(frequent) - 1)]
+    ids = np.where(frequent[nearest] == words, nearest, ids)
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
     context = np.full((len(ids), len(AROUND)), TOKENS)
     for column, step in enumerate(AROUND):
         near, far = (slice(step, None), slice(None, -step)) if step > 0 else (slice(None, step), slice(-step, None))
         same = text[near] == text[far]
         context[far, column] = np.where(same, ids[near], TOKENS)
-    return ids, context, first
+    return ids, context, first, words
 
 
 def unpacked(weights: np.ndarray) -> list[np.ndarray]:
@@ -124,11 +128,11 @@ def log_probabilities(layers: list[np.ndarray], ids: np.ndarray, context: np.nda
     return by_group[rows, group] + by_place[rows, place]
 
 
-def train(documents: DataFrame, tokens: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
+def train(documents: DataFrame, frequent: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
     """Train the network to predict every word of all documents; the weights come as one flat vector."""
     weights, context = initial_weights(), documents.sparkSession.sparkContext
     for turn in range(rounds):
-        shared = context.broadcast((weights, tokens))
+        shared = context.broadcast((weights, frequent))
 
         def improve(batches: Iterator[pa.RecordBatch], turn: int = turn, shared=shared) -> Iterator[pa.RecordBatch]:
             own, table = shared.value[0].copy(), shared.value[1]
@@ -147,7 +151,7 @@ def train(documents: DataFrame, tokens: np.ndarray, rounds: int = ROUNDS) -> np.
 
             for batch in batches:
                 for _, data, edges in text_chunks(batch.column(0)):
-                    ids, around, _ = masked_words(data, edges, table)
+                    ids, around, _, _ = masked_words(data, edges, table)
                     waiting.append((ids[turn::rounds], around[turn::rounds]))
                     if sum(len(w[0]) for w in waiting) >= BATCH:
                         learn()
@@ -187,21 +191,39 @@ def score(documents: DataFrame, rounds: int = ROUNDS, id_column: str = "doc_id",
     The model is trained on the same documents first.  A NULL, empty or blank text has no
     words, a sum of 0 and no mean.  Each row is scored by itself.
     """
+    checkpoint_dir(documents.sparkSession)
     documents = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    tokens = token_table(count_words(documents))
-    shared = documents.sparkSession.sparkContext.broadcast((train(documents, tokens, rounds), tokens))
+    counts = count_words(documents).checkpoint()
+    frequent = frequent_words(counts)
+    shared = documents.sparkSession.sparkContext.broadcast((train(documents, frequent, rounds), frequent))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         layers, table = unpacked(shared.value[0]), shared.value[1]
         for batch in batches:
-            sizes, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
+            sizes, sums, others = [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0, np.int64)]
+            ends = [np.zeros(1, np.int64)]
             for _, data, edges in text_chunks(batch.column(1)):
-                ids, around, first = masked_words(data, edges, table)
+                ids, around, first, words = masked_words(data, edges, table)
                 found = [log_probabilities(layers, ids[k: k + BATCH], around[k: k + BATCH]) for k in range(0, len(ids), BATCH)]
                 total = np.concatenate([[0.0], np.cumsum(np.concatenate(found), dtype=np.float64)]) if found else np.zeros(1)
                 sizes.append(np.diff(first))
                 sums.append(np.diff(total[first]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(sums))], ["doc_id", "n_words", "log_likelihood"])
-
-    scored = documents.mapInArrow(run, "doc_id long, n_words long, log_likelihood double")
-    return scored.withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
+                places = np.flatnonzero(ids >= FREQUENT)
+                ends.append(ends[-1][-1] + np.searchsorted(places, first[1:]))
+                others.append(words[places])
+            lists = pa.ListArray.from_arrays(pa.array(np.concatenate(ends), pa.int32()), pa.array(np.concatenate(others)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(sums)), lists], ["doc_id", "n_words", "by_token", "others"]
+            )
+
+    scored = documents.mapInArrow(run, "doc_id long, n_words long, by_token double, others array<long>")
+    scored = scored.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    # No word here is among the most frequent, so none has more than a small part of the rows.
+    within = (
+        scored.select("row", F.explode("others").alias("word")).join(shares(counts, frequent), "word")
+        .groupBy("row").agg(F.sum("share").alias("within"))
+    )
+    total = F.col("by_token") + F.coalesce("within", F.lit(0.0))
+    return scored.join(within, "row", "left").select(
+        "doc_id", "n_words", total.alias("log_likelihood"), F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("mean_log_likelihood")
+    )
