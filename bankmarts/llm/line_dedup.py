@@ -1,4 +1,4 @@
-"""Deletion of line runs that occur earlier in the corpus.
+"""Deletion of line runs, and of long single lines, that occur earlier in the corpus.
 
 The corpus is read as one sequence of line ids per document, and its suffixes
 are sorted into classes by prefix doubling: after each round, suffixes of one
@@ -16,17 +16,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankmarts.llm.text import worded_lines
+from bankmarts.llm.text import words, worded_lines
 from bankmarts.session import checkpoint_dir
 
 MIN_LINES = 2
+# A line of so many words is a passage by itself.
+LONG_LINE = 50
 
 
 def _classes(suffixes: DataFrame, keys: list[str]) -> DataFrame:
-    """``(doc_id, line, first)`` of the suffixes that share ``keys`` with another one, and the first such suffix."""
+    """``(doc_id, line, long, first)`` of the suffixes that share ``keys`` with another one, and the first such suffix."""
     place = F.struct("doc_id", "line")
     shared = suffixes.groupBy(*keys).agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
-    return suffixes.join(shared.drop("last"), keys).select("doc_id", "line", "first")
+    return suffixes.join(shared.drop("last"), keys).select("doc_id", "line", "long", "first")
 
 
 def _longer(classes: DataFrame, step: int) -> DataFrame:
@@ -36,19 +38,23 @@ def _longer(classes: DataFrame, step: int) -> DataFrame:
 
 
 def repeated_runs(documents: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """``(doc_id, line)`` where a run of ``min_lines`` lines starts that occurs earlier.
+    """``(doc_id, line, last)`` of the runs of ``min_lines`` lines, and of the long single lines, that occur earlier.
 
     Lines are counted from 0 among the lines of ``documents(doc_id, lines)``.
     """
     lines = documents.select("doc_id", F.posexplode("lines").alias("line", "content"))
+    # Only lines with enough characters for so many words are split.
+    long = F.when(F.length("content") >= 2 * LONG_LINE - 1, F.size(words(F.col("content"))) >= LONG_LINE).otherwise(False)
     # Two 64-bit hashes identify a line.
-    keyed = lines.select("doc_id", "line", F.xxhash64("content").alias("id"), F.xxhash64(F.lit(1), "content").alias("id2"))
+    keyed = lines.select("doc_id", "line", long.alias("long"), F.xxhash64("content").alias("id"), F.xxhash64(F.lit(1), "content").alias("id2"))
     classes, length = _classes(keyed, ["id", "id2"]).checkpoint(), 1
+    earlier = F.col("first") < F.struct("doc_id", "line")
+    single = classes.where(F.col("long") & earlier).select("doc_id", "line", F.col("line").alias("last"))
     while length < min_lines:
         step = min(length, min_lines - length)
         classes = _longer(classes, step).checkpoint()
         length += step
-    return classes.where(F.col("first") < F.struct("doc_id", "line")).select("doc_id", "line")
+    return classes.where(earlier).select("doc_id", "line", (F.col("line") + (min_lines - 1)).alias("last")).union(single)
 
 
 def dedup_lines(
@@ -56,8 +62,8 @@ def dedup_lines(
 ) -> DataFrame:
     """Per document: its text without the runs that occur earlier, lines held, lines deleted and runs deleted.
 
-    A run has at least ``min_lines`` lines; a single shared line, such as a
-    heading, stays.  "Earlier" is by id, then by line, so the first copy of a run
+    A run has at least ``min_lines`` lines, or is a single line of 50 words or more; a shorter
+    single line, such as a heading, stays.  "Earlier" is by id, then by line, so the first copy of a run
     always stays.  Lines without a word belong to no run, and are dropped from
     texts that lose lines; all other texts stay as they are.  A NULL text stays NULL with
     no lines.  Repeated rows of one id are one document and share their fate.
@@ -65,9 +71,9 @@ def dedup_lines(
     checkpoint_dir(documents.sparkSession)
     documents = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     lined = documents.withColumn("lines", worded_lines(F.col("text")))
-    starts = repeated_runs(lined, min_lines).groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("starts"))
-    spans = F.array_distinct(F.flatten(F.transform("starts", lambda s: F.sequence(s, s + (min_lines - 1)))))
-    deleted = starts.select("doc_id", spans.alias("deleted"))
+    runs = repeated_runs(lined, min_lines).groupBy("doc_id").agg(F.collect_set(F.struct("line", "last")).alias("runs"))
+    spans = F.array_distinct(F.flatten(F.transform("runs", lambda run: F.sequence(run["line"], run["last"]))))
+    deleted = runs.select("doc_id", spans.alias("deleted"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "deleted")
     n_runs = F.size("deleted") - F.size(F.array_intersect("deleted", F.transform("deleted", lambda line: line + 1)))
     return lined.join(deleted, "doc_id", "left").select(
