@@ -10,6 +10,8 @@ side by side.  It is built in shards that need no data from each other:
 * Runs with the same content are one; if there are two or more, all their strings are repeated.
 * A shard gathers the different runs of its anchors, sorts their suffixes by induced
   sorting, and reads further repeated strings off the lengths that neighbours share.
+* An anchor with more different runs than a shard holds is split: its strings are
+  compared one by one, by their hashes.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from bankmarts.llm.suffixes import common_prefixes, suffix_array
 from bankmarts.session import checkpoint_dir
 
 LENGTH = 400
-# Bytes that a suffix array is built over at once; an anchor's runs stay together.
+# Bytes that a suffix array is built over at once; an anchor with longer runs in all has none.
 SHARD_BYTES = 1 << 22
 
 
@@ -124,6 +126,30 @@ def _shared_ranges(texts: DataFrame, length: int) -> DataFrame:
     )
 
 
+def _ranges_by_string(texts: DataFrame, length: int) -> DataFrame:
+    """The same as ``_shared_ranges``, without gathering the runs of an anchor in one place."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, edges in text_chunks(batch.column(3)):
+                sizes = np.diff(edges)
+                starts = np.flatnonzero(np.arange(len(data)) + length <= np.repeat(edges[1:], sizes))
+                run = np.repeat(np.arange(len(sizes)), sizes)[starts]
+                hashes = stretch_hashes(prefix_hashes(data), starts, starts + length)
+                keys = batch.select(["anchor", "content", "n"]).take(pa.array(run + first))
+                yield pa.RecordBatch.from_arrays(
+                    [*keys.columns, pa.array(starts - edges[run]), pa.array(hashes.view(np.int64))], ["anchor", "content", "n", "place", "string"]
+                )
+
+    strings = texts.mapInArrow(split, "anchor long, content long, n long, place long, string long").checkpoint()
+    repeated = strings.groupBy("anchor", "string").agg(F.count("*").alias("copies")).where("copies > 1")
+    places = strings.join(repeated, ["anchor", "string"]).groupBy("anchor", "content", "n").agg(F.sort_array(F.collect_list("place")).alias("places"))
+    firsts = F.array_except("places", F.transform("places", lambda p: p + 1))
+    lasts = F.array_except("places", F.transform("places", lambda p: p - 1))
+    ranges = places.select("anchor", "content", "n", F.explode(F.arrays_zip(firsts.alias("first"), lasts.alias("last"))).alias("range"))
+    return ranges.select("anchor", "content", "n", "range.first", "range.last")
+
+
 def _run_texts(documents: DataFrame, places: DataFrame, length: int) -> DataFrame:
     """The bytes of one place of each run."""
     wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "content", "n", "start")).alias("runs"))
@@ -149,10 +175,17 @@ def remove_repeats(
     runs = runs.join(anchors, "anchor").checkpoint()
     key = ["anchor", "content", "n"]
     contents = runs.groupBy(*key).agg(F.count("*").alias("copies"), F.first("doc_id").alias("doc_id"), F.first("start").alias("start")).checkpoint()
-    varied = contents.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1").select("anchor")
-    texts = _run_texts(documents, contents.join(varied, "anchor"), length)
+    varied = (
+        contents.groupBy("anchor").agg(F.count("*").alias("contents"), F.sum(F.col("n") + (length - 1)).alias("size"))
+        .where("contents > 1").select("anchor", (F.col("size") > SHARD_BYTES).alias("crowded")).checkpoint()
+    )
+    texts = _run_texts(documents, contents.join(varied.where("NOT crowded"), "anchor"), length)
+    shared = _shared_ranges(texts, length)
+    crowded = varied.where("crowded")
+    if not crowded.isEmpty():
+        shared = shared.union(_ranges_by_string(_run_texts(documents, contents.join(crowded, "anchor"), length), length))
     copied = contents.where("copies > 1").select(*key, F.lit(0).cast("long").alias("first"), (F.col("n") - 1).alias("last"))
-    ranges = _shared_ranges(texts, length).join(copied, key, "left_anti").union(copied)
+    ranges = shared.join(copied, key, "left_anti").union(copied)
     removed = (
         runs.join(ranges, key)
         .groupBy("doc_id")
