@@ -3,6 +3,7 @@
 Every vector is described by its nearest reference points, the pivots, in
 order.  Close vectors see nearly the same pivots first, so candidates are read
 from inverted lists and must share at least two pivots; then the exact cosine decides.
+The denser the vectors lie, the fewer pivots are used, until a sample of links shares enough of them.
 
 A large group of almost equal vectors would fill one list with pairs.  Vectors
 with the same description that lie within half the allowed angle of their
@@ -26,8 +27,12 @@ from bankmarts.session import checkpoint_dir
 # Pivots grow with the root of the number of vectors, up to a table of a few MB on every executor.
 PIVOTS_PER_ROOT = 4
 MAX_PIVOTS = 8192
+# For vectors that point everywhere; those that lean one way have closer pivots.
 MAX_PIVOT_COSINE = 0.8
 NEAREST = 8
+# Vectors whose links show whether the pivots serve, and the share of these links to find.
+PROBES = 1024
+MIN_RECALL = 0.99
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -59,18 +64,41 @@ def _normalised(vectors: DataFrame) -> DataFrame:
     return usable.mapInArrow(scale, f"vec_id long, label {label}, size int, unit array<double>")
 
 
-def _pivots(vectors: DataFrame) -> np.ndarray:
-    """The pivots: the vectors whose ids hash lowest, without those close to an earlier one, which would tell nothing new."""
+def _recall(pivots: np.ndarray, probes: np.ndarray, min_cosine: float) -> float:
+    """The share of the links among ``probes`` whose ends have two of their nearest pivots in common."""
+    linked = np.triu(probes @ probes.T >= min_cosine, 1)
+    if not linked.any():
+        return 1.0
+    nearest = np.argpartition(-(probes @ pivots.T), min(NEAREST, len(pivots)) - 1, axis=1)[:, :NEAREST]
+    near = np.zeros((len(probes), len(pivots)), np.float32)
+    np.put_along_axis(near, nearest, 1, axis=1)
+    return float((near @ near.T >= 2)[linked].mean())
+
+
+def _pivots(vectors: DataFrame, min_cosine: float) -> np.ndarray:
+    """The pivots: the vectors whose ids hash lowest, without those close to an earlier one, which would tell nothing new.
+
+    Close is meant relative to how close the vectors lie in general.
+    """
     count = min(MAX_PIVOTS, max(NEAREST, math.ceil(PIVOTS_PER_ROOT * math.sqrt(vectors.count()))))
-    chosen = [r.unit for r in vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(count).select("unit").collect()]
-    pivots = np.zeros((len(chosen), max(map(len, chosen), default=0)))
+    chosen = [r.unit for r in vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(count + PROBES).select("unit").collect()]
+    sample = np.zeros((len(chosen), max(map(len, chosen), default=0)))
     for row, unit in enumerate(chosen):
-        pivots[row, : len(unit)] = unit
+        sample[row, : len(unit)] = unit
+    pivots, probes = sample[:count], sample[count:]
+    some = pivots[:PROBES]
+    usual = max(0.0, float(np.quantile((some @ some.T)[np.triu_indices(len(some), 1)], 0.25))) if len(some) > 1 else 0.0
+    most = 1 - (1 - MAX_PIVOT_COSINE) * (1 - usual)
     apart: list[int] = []
     for row in range(len(pivots)):
-        if not apart or (pivots[apart] @ pivots[row]).max() < MAX_PIVOT_COSINE:
+        if not apart or (pivots[apart] @ pivots[row]).max() < most:
             apart.append(row)
-    return pivots[apart]
+    if len(apart) < NEAREST:
+        apart += [row for row in range(len(pivots)) if row not in apart][: NEAREST - len(apart)]
+    pivots = pivots[apart]
+    while len(pivots) > NEAREST and _recall(pivots, probes, min_cosine) < MIN_RECALL:
+        pivots = pivots[: max(NEAREST, len(pivots) // 2)]
+    return pivots
 
 
 def _described(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
@@ -129,7 +157,7 @@ def near_duplicates(
         F.col(id_column).alias("vec_id"), F.col(label_column).alias("label"), F.col(vector_column).alias("vector")
     )
     units = _normalised(vectors).checkpoint()
-    described = _described(units, _pivots(units)).checkpoint()
+    described = _described(units, _pivots(units, min_cosine)).checkpoint()
 
     # A cluster holds the vectors of one description within half the angle of its leader.
     alike = ["label", "size", "nearest"]
