@@ -20,7 +20,7 @@ def apply_quality_rules(spark: SparkSession, documents: DataFrame, folder: str)
 
 
 def delete_repeated_lines(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Delete line runs that occur earlier, and documents that have nothing else."""
+    """Delete line runs and long lines that occur earlier, and documents that have nothing else."""
     shorter = line_dedup.dedup_lines(documents).where("n_deleted < n_lines OR n_lines = 0")
     texts = shorter.select("doc_id", F.col("text").alias("new_text")).dropDuplicates(["doc_id"])
     changed = documents.join(texts, "doc_id").withColumn("text", F.col("new_text"))
