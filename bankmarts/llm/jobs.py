@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bankmarts.llm import (
     embedding_dedup,
+    filter_audit,
     likelihood,
     line_dedup,
     mixing,
@@ -80,3 +81,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Fuzzy passages of 50 words and more that documents share with earlier ones."""
     return passages.shared_passages(_documents(spark, folder))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove per source, in every order, and each one's fair share."""
+    return filter_audit.audit_filters(_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
