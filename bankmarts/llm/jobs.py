@@ -22,6 +22,7 @@ from bankmarts.llm import (
     quality,
     repeats,
     toxicity,
+    whitening,
 )
 
 
@@ -86,3 +87,8 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five filters remove per source, in every order, and each one's fair share."""
     return filter_audit.audit_filters(_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's coordinates along the 32 directions of largest variance, scaled to variance 1."""
+    return whitening.whiten(spark.read.parquet(f"{folder}/embeddings.parquet"), components=32)
