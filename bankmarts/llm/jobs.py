@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmarts.llm import (
+    byte_pairs,
     embedding_dedup,
     filter_audit,
     likelihood,
@@ -92,3 +93,14 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Each embedding's coordinates along the 32 directions of largest variance, scaled to variance 1."""
     return whitening.whiten(spark.read.parquet(f"{folder}/embeddings.parquet"), components=32)
+
+
+def byte_pair_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many byte-level BPE ids each document has, and hashes of the ids and of the text they decode to."""
+    model = byte_pairs.read_model()
+    return byte_pairs.decode(byte_pairs.encode(_documents(spark, folder), model), model).select(
+        "doc_id",
+        F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
