@@ -14,6 +14,8 @@ ACCOUNT_ACTIVE = "ATTIVO"
 
 # Transaction status of a settled transaction.
 TRANSACTION_COMPLETED = "COMPLETATO"
+# Status of a transaction that a later row settles; every other non-NULL status is final.
+TRANSACTION_PENDING = "IN_ATTESA"
 
 # Transaction types: salary credit, card payment, incoming and outgoing
 # transfer, cash withdrawal.

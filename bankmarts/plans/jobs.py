@@ -21,11 +21,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from bankmarts.functions.dates import DateLike
-from bankmarts.operators import customers, flows, packages, quality
-from bankmarts.plans import quarantine, refresh
+from bankmarts.operators import balances, closings, customers, flows, packages, quality
+from bankmarts.plans import quarantine, refresh, settlement
 from bankmarts.session import fresh_folder
 from bankmarts.streaming import marts
-from bankmarts.sources.raw import RawTables, read_raw_tables, read_table, write_table
+from bankmarts.sources.raw import RawTables, read_raw_table, read_raw_tables, read_table, write_table
 
 AS_OF_SETTING = "spark.bankmarts.asOf"
 LOADED_AT_SETTING = "spark.bankmarts.loadedAt"
@@ -276,6 +276,37 @@ def acceptance_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
     return packages.package_acceptance(raw.clienti, raw.reclami)
 
 
+# Histories of statuses, complaints and balances.
+
+
+def settled_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write one row per transaction in its final status, and contradictory ones apart; return the first table."""
+    return settlement.settle_transactions(_raw(spark, raw_dir).movimenti, fresh_folder(spark, "settlement"))
+
+
+def balance_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write the amount that transactions leave unexplained between balance snapshots; return the table."""
+    saldi = read_raw_table(spark, raw_dir, "saldi_conti")
+    return settlement.reconcile_balances(saldi, _raw(spark, raw_dir).movimenti, fresh_folder(spark, "reconciliation"))
+
+
+def monthly_balance_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Total account balance at each month end per customer segment."""
+    raw = _raw(spark, raw_dir)
+    return balances.monthly_balance_trend(read_raw_table(spark, raw_dir, "saldi_conti"), raw.conti, raw.clienti)
+
+
+def monthly_churn(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers closed per calendar month and package."""
+    return closings.monthly_churn(_raw(spark, raw_dir).clienti, read_raw_table(spark, raw_dir, "variazioni_clienti"))
+
+
+def complaint_resolution_days(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Days from filing to closing of closed complaints, per priority and package."""
+    raw = _raw(spark, raw_dir)
+    return closings.complaint_resolution_days(raw.reclami, read_raw_table(spark, raw_dir, "chiusure_reclami"), raw.clienti)
+
+
 # Refreshes.
 
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankmarts.sources.schemas import RAW_SCHEMAS
+from bankmarts.sources.schemas import HISTORY_SCHEMAS, RAW_SCHEMAS
 
 RAW_TABLES = tuple(RAW_SCHEMAS)
 
@@ -24,13 +24,13 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_raw_table(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
-    """Read raw table ``name`` from ``raw_dir/name.parquet`` with its declared schema.
+    """Read raw table or history ``name`` from ``raw_dir/name.parquet`` with its declared schema.
 
     Supplying the schema skips inference; the scan still prunes columns and
     takes pushed-down filters.
     """
     path = table_path(raw_dir, f"{name}.parquet")
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
+    return spark.read.schema((RAW_SCHEMAS | HISTORY_SCHEMAS)[name]).parquet(path)
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Declared schemas of the five raw tables.
+"""Declared schemas of the five raw tables and of the dated histories beside them.
 
 The jobs read every raw table with these types instead of trusting what a
 file happens to carry, so that a file written with other physical types
@@ -89,5 +89,26 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "pacchetti": PACCHETTI,
 }
 
+# Dated histories: changes of a customer's status, closings of a complaint, balance snapshots of an account.
+HISTORY_SCHEMAS: dict[str, T.StructType] = {
+    "variazioni_clienti": T.StructType(
+        [
+            T.StructField("cliente_id", T.LongType()),
+            T.StructField("data_variazione", T.DateType()),
+            T.StructField("stato", T.StringType()),
+        ]
+    ),
+    "chiusure_reclami": T.StructType(
+        [T.StructField("reclamo_id", T.LongType()), T.StructField("data_chiusura", T.DateType())]
+    ),
+    "saldi_conti": T.StructType(
+        [
+            T.StructField("conto_id", T.LongType()),
+            T.StructField("data_saldo", T.DateType()),
+            T.StructField("saldo", MONEY),
+        ]
+    ),
+}
+
 # The key column of each raw table is its first column.
 RAW_KEYS: dict[str, str] = {name: schema.fields[0].name for name, schema in RAW_SCHEMAS.items()}

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankmarts.session import RECOMMENDED_CONF
 from bankmarts.sources.raw import RAW_TABLES
+from bankmarts.sources.schemas import HISTORY_SCHEMAS
 
 
 def data_root() -> Path:
@@ -58,10 +59,10 @@ def raw_dir(name: str) -> str:
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with one view per raw table of ``folder``."""
+    """A DuckDB connection with one view per raw table and history of ``folder``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in RAW_TABLES:
+    for name in (*RAW_TABLES, *HISTORY_SCHEMAS):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 

@@ -151,4 +151,18 @@ SCHEMAS = {
     "code_value_profile": (
         "tabella string, colonna string, valore string, num_righe bigint, riconosciuto boolean"
     ),
+    "settled_transactions": (
+        "movimento_id bigint, conto_id bigint, data_operazione date, tipo_operazione string, categoria string, "
+        "canale string, importo decimal(18,2), stato string"
+    ),
+    "balance_reconciliation": (
+        "conto_id bigint, data_da date, data_a date, saldo_iniziale decimal(18,2), saldo_finale decimal(18,2), "
+        "num_movimenti bigint, movimenti_netti decimal(28,2), scostamento decimal(28,2)"
+    ),
+    "monthly_balance_trend": "anno bigint, mese bigint, segmento string, num_conti bigint, saldo_totale decimal(28,2)",
+    "monthly_churn": "anno bigint, mese bigint, pacchetto_id bigint, num_clienti_churned bigint",
+    "complaint_resolution_days": (
+        "priorita string, pacchetto_id bigint, num_reclami_chiusi bigint, num_misurati bigint, giorni_medi double, "
+        "giorni_p90 bigint, giorni_massimi bigint"
+    ),
 }

@@ -28,6 +28,8 @@ BATCH_QUERIES = [
     "duplicate_transactions", "code_value_profile", "streaming_monthly_segment_flows",
     "streaming_enriched_transactions", "streaming_transaction_kpis", "valuable_customers_at_risk",
     "package_segment_fit", "closed_customers_with_activity", "package_revenue_by_segment",
+    "settled_transactions", "balance_reconciliation", "monthly_balance_trend", "monthly_churn",
+    "complaint_resolution_days",
 ]
 
 
