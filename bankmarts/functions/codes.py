@@ -8,6 +8,8 @@ from __future__ import annotations
 
 # Customer status that marks a churned (closed) customer.
 CUSTOMER_CLOSED = "CHIUSO"
+# Customer status of a customer whose relation is on hold.
+CUSTOMER_SUSPENDED = "SOSPESO"
 
 # Account status counted as an active account.
 ACCOUNT_ACTIVE = "ATTIVO"

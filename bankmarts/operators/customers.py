@@ -101,9 +101,30 @@ def _kpi_aggregates() -> list[Column]:
     ]
 
 
-def _kpis_from_parts(parts: DataFrame, conti: DataFrame) -> DataFrame:
-    """Per-customer transaction KPIs from additive partials keyed by account (and possibly more)."""
-    return parts.join(_owners(conti), "conto_id").groupBy("cliente_id").agg(*_kpi_aggregates())
+def merge_transaction_parts(parts: DataFrame, *keys: str) -> DataFrame:
+    """Additive transaction partials summed per ``keys``; the result can be merged again."""
+    types = dict(parts.dtypes)
+    return parts.groupBy(*keys).agg(
+        *(F.sum(name).cast(types[name]).alias(name) for name in _TRANSACTION_PART_NAMES),
+        F.max("last_date").alias("last_date"),
+    )
+
+
+def _account_parts(movimenti: DataFrame, as_of: DateLike, months: int) -> DataFrame:
+    return _window_rows(movimenti, as_of, months).groupBy("conto_id").agg(*_transaction_parts())
+
+
+def customer_transaction_parts(
+    movimenti: DataFrame, conti: DataFrame, as_of: DateLike, months: int = 12
+) -> DataFrame:
+    """Per customer: additive partials of the trailing-window KPIs, for tables that grow batch by batch."""
+    parts = _account_parts(movimenti, as_of, months).join(_owners(conti), "conto_id")
+    return merge_transaction_parts(parts, "cliente_id")
+
+
+def kpis_from_customer_parts(parts: DataFrame) -> DataFrame:
+    """The KPIs of :func:`transaction_kpis` from any number of partial rows per customer."""
+    return parts.groupBy("cliente_id").agg(*_kpi_aggregates())
 
 
 def transaction_kpis(movimenti: DataFrame, conti: DataFrame, as_of: DateLike, months: int = 12) -> DataFrame:
@@ -113,8 +134,7 @@ def transaction_kpis(movimenti: DataFrame, conti: DataFrame, as_of: DateLike, mo
     accounts drop.  Outflows stay negative; ``tot_investimenti`` is minus the
     sum of investment amounts, so an investment inflow lowers it.
     """
-    per_account = _window_rows(movimenti, as_of, months).groupBy("conto_id").agg(*_transaction_parts())
-    return _kpis_from_parts(per_account, conti)
+    return kpis_from_customer_parts(_account_parts(movimenti, as_of, months).join(_owners(conti), "conto_id"))
 
 
 def window_activity(movimenti: DataFrame, as_of: DateLike, months: int = 12) -> DataFrame:
@@ -192,37 +212,6 @@ def top_spend_category_from_summary(summary: DataFrame) -> DataFrame:
     return summary.filter(F.col("tot_speso").isNotNull()).select("cliente_id", "categoria_top", "tot_speso")
 
 
-def transaction_kpi_columns() -> list[Column]:
-    """The 12-month transaction KPIs as aggregates over transaction rows in one grouping step.
-
-    For plans that can aggregate only once, such as a streaming aggregation;
-    :func:`transaction_kpis` computes the same values in two additive steps.
-    """
-    cents = to_cents(F.col("importo"))
-    kind = F.col("tipo_operazione")
-    investment = F.col("categoria") == codes.INVESTMENT
-    return [
-        F.count(F.lit(1)).alias("num_movimenti_12m"),
-        sum_cents(F.when(cents > 0, cents).otherwise(0)).alias("tot_entrate_12m"),
-        sum_cents(F.when(cents < 0, cents).otherwise(0)).alias("tot_uscite_12m"),
-        sum_cents(cents).alias("saldo_netto_12m"),
-        mean_amount(sum_cents(cents), F.count(cents)).alias("importo_medio"),
-        F.count_if(kind == codes.SALARY).alias("num_stipendi"),
-        sum_cents(F.when(kind == codes.SALARY, cents).otherwise(0)).alias("tot_stipendi"),
-        F.count_if(kind == codes.CARD_PAYMENT).alias("num_pag_carta"),
-        F.count_if(investment).alias("num_investimenti"),
-        sum_cents(F.when(investment, -cents).otherwise(0)).alias("tot_investimenti"),
-        F.max("data_operazione").alias("data_ultimo_movimento"),
-    ]
-
-
-def window_transactions_with_owner(
-    movimenti: DataFrame, conti: DataFrame, as_of: DateLike, months: int = 12
-) -> DataFrame:
-    """Transactions in the trailing window joined to their account's owner (``cliente_id``)."""
-    return _window_rows(movimenti, as_of, months).join(_owners(conti), "conto_id")
-
-
 def complaint_kpis(reclami: DataFrame) -> DataFrame:
     """Per customer found in ``reclami``: complaint counts, refunds and satisfaction, all history.
 

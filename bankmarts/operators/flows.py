@@ -108,12 +108,16 @@ _PART_NAMES = (
 )
 
 
-def _merge_parts() -> list[Column]:
-    return [F.sum(name).alias(name) for name in _PART_NAMES]
+def merge_flow_parts(parts: DataFrame, *keys: str) -> DataFrame:
+    """Additive flow partials summed per ``keys``; the result can be merged again."""
+    types = dict(parts.dtypes)
+    return parts.groupBy(*keys).agg(*(F.sum(name).cast(types[name]).alias(name) for name in _PART_NAMES))
 
 
-def _measures(total, customers: Column) -> list[Column]:
-    """Final flow measures; ``total(name)`` is the group's merged partial ``name``."""
+def _measures(customers: Column) -> list[Column]:
+    """Final flow measures as aggregates over partial rows; ``customers`` counts distinct customers."""
+    total = F.sum
+
     def mean(name: str) -> Column:
         return mean_amount(total(name), total("n_amount"))
 
@@ -131,16 +135,6 @@ def _measures(total, customers: Column) -> list[Column]:
     ]
 
 
-def _finish(customers: Column) -> list[Column]:
-    """Final flow measures as aggregates over partial rows; ``customers`` counts distinct customers."""
-    return _measures(F.sum, customers)
-
-
-def finish_group_partials(groups: DataFrame, keys: Sequence[str], customers: str = "customers") -> DataFrame:
-    """Final flow measures from rows that already hold one group's merged partials and customer count."""
-    return groups.select(*keys, *_measures(F.col, F.col(customers)))
-
-
 def _time_keys(by_year: bool) -> list[Column]:
     date = F.col("data_operazione")
     keys = [month_number(date).alias("mese")]
@@ -151,7 +145,7 @@ def summarise_customer_partials(per_customer: DataFrame, keys: Sequence[str], me
     """Step 3: one row per group from rows that are each one distinct customer of a group."""
     return (
         per_customer.groupBy(*keys)
-        .agg(*_finish(F.count(F.lit(1))))
+        .agg(*_measures(F.count(F.lit(1))))
         .select(*keys, *measures)
     )
 
@@ -173,6 +167,21 @@ def flows_from_enriched(
     return summarise_customer_partials(per_customer, keys, measures)
 
 
+def customer_flow_parts(
+    movimenti: DataFrame, conti: DataFrame, clienti: DataFrame, attribute: str = "segmento", *, by_year: bool = False
+) -> DataFrame:
+    """Steps 1 and 2: additive flow partials per month key, customer ``attribute`` and customer."""
+    time_keys = ["anno", "mese"] if by_year else ["mese"]
+    per_account = (
+        completed(movimenti)
+        .select("conto_id", *_time_keys(by_year), "importo", "tipo_operazione", "canale")
+        .groupBy("conto_id", *time_keys)
+        .agg(*flow_parts())
+    )
+    accounts = account_dimension(conti, clienti).select("conto_id", "cliente_id", attribute)
+    return merge_flow_parts(per_account.join(accounts, "conto_id"), *time_keys, attribute, "cliente_id")
+
+
 def flows_from_raw(
     movimenti: DataFrame,
     conti: DataFrame,
@@ -187,20 +196,8 @@ def flows_from_raw(
     Same result as :func:`flows_from_enriched` over :func:`enriched_transactions`,
     but transactions are aggregated per account and month before any join.
     """
-    time_keys = ["anno", "mese"] if by_year else ["mese"]
-    keys = [*time_keys, attribute]
-    per_account = (
-        completed(movimenti)
-        .select("conto_id", *_time_keys(by_year), "importo", "tipo_operazione", "canale")
-        .groupBy("conto_id", *time_keys)
-        .agg(*flow_parts())
-    )
-    accounts = account_dimension(conti, clienti).select("conto_id", "cliente_id", attribute)
-    per_customer = (
-        per_account.join(accounts, "conto_id")
-        .groupBy(*keys, "cliente_id")
-        .agg(*_merge_parts())
-    )
+    keys = [*(("anno",) if by_year else ()), "mese", attribute]
+    per_customer = customer_flow_parts(movimenti, conti, clienti, attribute, by_year=by_year)
     return summarise_customer_partials(per_customer, keys, measures)
 
 

@@ -21,9 +21,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from bankmarts.functions.dates import DateLike
-from bankmarts.operators import balances, closings, customers, flows, packages, quality
+from bankmarts.operators import balances, churn_model, closings, customers, flows, packages, quality
 from bankmarts.plans import quarantine, refresh, settlement
-from bankmarts.session import fresh_folder
+from bankmarts.session import checkpoint_dir, fresh_folder
 from bankmarts.streaming import marts
 from bankmarts.sources.raw import RawTables, read_raw_table, read_raw_tables, read_table, write_table
 
@@ -34,6 +34,8 @@ LOADED_AT_SETTING = "spark.bankmarts.loadedAt"
 # (from 2024-01-15) lies inside the loaded transactions, and that night's load.
 DEFAULT_AS_OF = dt.date(2025, 1, 15)
 DEFAULT_LOADED_AT = dt.datetime(2025, 1, 16, 2, 0, 0)
+# Predictions are made as of an earlier date, so that they can be held against what followed.
+PREDICTED_AS_OF = dt.date(2024, 6, 30)
 
 
 def run_as_of(spark: SparkSession) -> dt.date:
@@ -307,6 +309,15 @@ def complaint_resolution_days(spark: SparkSession, raw_dir: str) -> DataFrame:
     return closings.complaint_resolution_days(raw.reclami, read_raw_table(spark, raw_dir, "chiusure_reclami"), raw.clienti)
 
 
+def churn_prediction(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How likely each customer that was open on 30 June 2024 was to close within six months."""
+    raw, variazioni = _raw(spark, raw_dir), read_raw_table(spark, raw_dir, "variazioni_clienti")
+    checkpoint_dir(spark)
+    return churn_model.churn_prediction(
+        raw.clienti, variazioni, raw.conti, raw.movimenti, raw.reclami, PREDICTED_AS_OF
+    )
+
+
 # Refreshes.
 
 
@@ -409,5 +420,5 @@ def streaming_monthly_segment_flows(spark: SparkSession, raw_dir: str) -> DataFr
     raw = _raw(spark, raw_dir)
     folders = marts.StreamFolders(fresh_folder(spark, "flow-stream"))
     stream = marts.read_transaction_stream(spark, raw_dir, TRANSACTION_FILES)
-    marts.await_all(marts.stream_monthly_segment_flows(stream, raw.conti, raw.clienti, folders))
+    marts.await_all([marts.stream_monthly_segment_flows(stream, raw.conti, raw.clienti, folders)])
     return marts.read_monthly_segment_flows(spark, folders)

@@ -5,20 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from bankmarts.operators.quality import orphan_transactions, unknown_account_ids
-from bankmarts.session import checkpoint_dir
+from bankmarts.session import fresh_folder
 from bankmarts.sources.raw import read_table, write_table
-from bankmarts.sources.sizing import broadcast_if_small
 
 def quarantine_orphan_transactions(
     movimenti: DataFrame, conti: DataFrame, target: str, table: str = "movimenti_orfani"
 ) -> DataFrame:
     """Write every transaction with a NULL or unknown account to ``target/table``; return it read back.
 
-    The unknown ids are computed once and stored in the shared checkpoint
-    folder; their count decides whether they are broadcast (no shuffle of the
-    transactions) or joined with a shuffle (see :mod:`bankmarts.sources.sizing`).
+    The unknown ids are computed once, written to the shared checkpoint folder and read back, so
+    that Spark knows their size when it decides whether to send them to every task or to shuffle
+    the transactions.
     """
-    checkpoint_dir(movimenti.sparkSession)
-    ids = broadcast_if_small(unknown_account_ids(movimenti, conti).checkpoint())
-    write_table(orphan_transactions(movimenti, conti, ids), target, table)
-    return read_table(movimenti.sparkSession, target, table)
+    spark, folder = movimenti.sparkSession, fresh_folder(movimenti.sparkSession, "unknown-accounts")
+    write_table(unknown_account_ids(movimenti, conti), folder, "conti")
+    write_table(orphan_transactions(movimenti, conti, read_table(spark, folder, "conti")), target, table)
+    return read_table(spark, target, table)

@@ -5,18 +5,16 @@ their declared schema; accounts and customers are static tables, joined to
 each micro-batch.  Progress lives in a checkpoint folder in shared storage,
 so a stopped stream restarts where it left off:
 
-* enriched transactions are joined and written per micro-batch, each batch to
-  a folder of its own that a replayed batch overwrites, so every row is
-  appended exactly once;
-* the per-customer 12-month KPIs and the monthly segment flows are streaming
-  aggregations whose state Spark keeps in its state store; each batch's
-  changed rows go to a change log (see :mod:`bankmarts.streaming.changelog`),
-  which a replayed batch overwrites rather than duplicates.  A batch costs
-  the size of the batch and of the groups it changes, not of the history.
-
-No watermark is set: late, out-of-order and future-dated transactions must
-all count, so no group is ever final.  State is bounded by the number of
-customers (KPIs) and of (month, segment, customer) triples (flows).
+* each micro-batch is an ordinary batch query, in which adaptive execution plans joins by
+  measured sizes and splits a hot account;
+* enriched transactions are written per batch to a folder of its own that a replayed
+  batch overwrites, so every row is appended exactly once;
+* the 12-month KPIs and the monthly segment flows are kept as additive partials per
+  customer (and month): a batch is summed per account before its first shuffle, adds
+  one row per customer it changes, and costs nothing for the history before it (see
+  :mod:`bankmarts.streaming.partials`).
+
+Late, out-of-order and future-dated transactions all count: sums do not depend on order.
 """
 
 from __future__ import annotations
@@ -24,18 +22,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from bankmarts.functions.dates import DateLike, month_number
-from bankmarts.functions.money import MONEY_SUM
-from bankmarts.operators import flows
-from bankmarts.operators.customers import transaction_kpi_columns, window_transactions_with_owner
+from bankmarts.functions.dates import DateLike
+from bankmarts.operators import customers, flows
 from bankmarts.sources.raw import read_table, write_table
-from bankmarts.sources.schemas import MOVIMENTI
-from bankmarts.sources.sizing import broadcast_if_small
-from bankmarts.streaming.changelog import CHANGE_FILES, compact, latest_rows, read_log, write_batch
+from bankmarts.sources.schemas import CLIENTI, CONTI, MOVIMENTI
+from bankmarts.streaming.partials import compact, read_log, read_partials, write_batch
 
 # A century: by default Spark skips files a week older than the newest one it has read.
 MAX_FILE_AGE = "36500d"
@@ -107,18 +101,9 @@ def await_all(queries: list[StreamingQuery]) -> None:
 
 
 def _stored(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """A static join side, stored once per start and broadcast if its count proves it small.
-
-    Joins inside a streaming plan get no adaptive execution, so without the
-    broadcast every micro-batch would shuffle the whole static side.
-    """
+    """A static table as it was when the stream started, read back so that Spark knows its size."""
     write_table(df, folder, name)
-    return broadcast_if_small(read_table(df.sparkSession, folder, name))
-
-
-def _stored_dimension(conti: DataFrame, clienti: DataFrame, folder: str) -> DataFrame:
-    """The account dimension (accounts with their owner's attributes), stored once per start."""
-    return _stored(flows.account_dimension(conti, clienti), folder, "accounts")
+    return read_table(df.sparkSession, folder, name)
 
 
 def stream_enriched_transactions(
@@ -130,13 +115,10 @@ def stream_enriched_transactions(
 ) -> StreamingQuery:
     """Append each arriving completed transaction, with account and customer attributes, to ``folders.output``.
 
-    The join runs inside ``foreachBatch``, where each micro-batch is an
-    ordinary batch query: adaptive execution can broadcast the (small) batch
-    and scan the account dimension without shuffling it, and split a hot
-    account.  Each batch writes its own ``batch_id=N`` folder with an
+    Each batch writes its own ``batch_id=N`` folder with an
     overwrite, so a replayed batch replaces its rows instead of adding them.
     """
-    accounts = _stored_dimension(conti, clienti, folders.dimension)
+    accounts = _stored(flows.account_dimension(conti, clienti), folders.dimension, "accounts")
 
     def append(batch: DataFrame, batch_id: int) -> None:
         enriched = flows.completed(batch).join(accounts, "conto_id").select(*flows.ENRICHED_COLUMNS)
@@ -151,20 +133,17 @@ def read_enriched_output(spark: SparkSession, folders: StreamFolders) -> DataFra
     return read_log(spark, folders.output, ENRICHED_SCHEMA).select(*flows.ENRICHED_COLUMNS)
 
 
-KPI_SCHEMA = StructType.fromJson(
-    {
-        "type": "struct",
-        "fields": [
-            {"name": n, "type": t, "nullable": True, "metadata": {}}
-            for n, t in (
-                ("cliente_id", "long"), ("num_movimenti_12m", "long"), ("tot_entrate_12m", MONEY_SUM),
-                ("tot_uscite_12m", MONEY_SUM), ("saldo_netto_12m", MONEY_SUM), ("importo_medio", "double"),
-                ("num_stipendi", "long"), ("tot_stipendi", MONEY_SUM), ("num_pag_carta", "long"),
-                ("num_investimenti", "long"), ("tot_investimenti", MONEY_SUM), ("data_ultimo_movimento", "date"),
-            )
-        ],
-    }
-)
+def _due(batch_id: int, every: int | None) -> bool:
+    return bool(every) and batch_id > 0 and batch_id % every == 0
+
+
+def _empty(spark: SparkSession, *schemas: StructType) -> list[DataFrame]:
+    return [spark.createDataFrame([], schema) for schema in schemas]
+
+
+def _kpi_schema(spark: SparkSession) -> StructType:
+    """Columns of the stored KPI partials."""
+    return customers.customer_transaction_parts(*_empty(spark, MOVIMENTI, CONTI), "2000-01-01").schema
 
 
 def stream_transaction_kpis(
@@ -176,57 +155,40 @@ def stream_transaction_kpis(
     months: int = 12,
     compact_every: int | None = None,
 ) -> StreamingQuery:
-    """Keep per-customer trailing-window KPIs current; each batch upserts the customers that changed.
+    """Keep per-customer trailing-window KPIs current; each batch adds to the customers it changes.
 
-    Rows outside the window are filtered before the aggregation, so they
-    never create or change a customer row.  With ``compact_every`` the
-    change log is compacted after every that many batches.
+    Rows outside the window are filtered first, so they never create or change a customer row.
+    With ``compact_every`` the stored partials are compacted after every that many batches.
     """
     owners = _stored(conti.select("conto_id", "cliente_id"), folders.dimension, "owners")
-    kpis = window_transactions_with_owner(stream, owners, as_of, months).groupBy("cliente_id").agg(
-        *transaction_kpi_columns()
-    )
     spark = stream.sparkSession
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        write_batch(changed.select(*KPI_SCHEMA.fieldNames()), folders.output, batch_id, files=CHANGE_FILES)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        write_batch(customers.customer_transaction_parts(batch, owners, as_of, months), folders.output, batch_id)
         if _due(batch_id, compact_every):
             compact_transaction_kpis(spark, folders)
 
-    writer = (
-        kpis.writeStream.outputMode("update")
-        .option("checkpointLocation", folders.checkpoint)
-        .foreachBatch(upsert)
-    )
-    return _start(writer, trigger)
+    return _start(stream.writeStream.option("checkpointLocation", folders.checkpoint).foreachBatch(add), trigger)
 
 
 def read_transaction_kpis(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """The per-customer KPI table as of the last committed batch."""
-    return latest_rows(spark, folders.output, ["cliente_id"], KPI_SCHEMA)
+    """The per-customer KPI table as of the last stored batch."""
+    return customers.kpis_from_customer_parts(read_partials(spark, folders.output, _kpi_schema(spark)))
 
 
 def compact_transaction_kpis(spark: SparkSession, folders: StreamFolders) -> int | None:
-    """Snapshot the per-customer KPI table so later reads skip the batches before it."""
-    return compact(spark, folders.output, ["cliente_id"], KPI_SCHEMA)
-
+    """Snapshot the per-customer sums so later reads skip the batches before."""
+    return compact(
+        spark, folders.output, _kpi_schema(spark), lambda rows: customers.merge_transaction_parts(rows, "cliente_id")
+    )
 
-def _due(batch_id: int, every: int | None) -> bool:
-    return bool(every) and batch_id > 0 and batch_id % every == 0
 
+_FLOW_KEYS = ("mese", "segmento", "cliente_id")
 
-_GROUP_KEYS = ["mese", "segmento"]
 
-
-def _flow_rows(stream: DataFrame, accounts: DataFrame) -> DataFrame:
-    return (
-        flows.completed(stream)
-        .join(accounts, "conto_id")
-        .select(
-            month_number(F.col("data_operazione")).alias("mese"), "segmento", "cliente_id",
-            "importo", "tipo_operazione", "canale",
-        )
-    )
+def _flow_schema(spark: SparkSession) -> StructType:
+    """Columns of the stored flow partials."""
+    return flows.customer_flow_parts(*_empty(spark, MOVIMENTI, CONTI, CLIENTI)).schema
 
 
 def stream_monthly_segment_flows(
@@ -236,72 +198,31 @@ def stream_monthly_segment_flows(
     folders: StreamFolders,
     trigger: dict | None = None,
     compact_every: int | None = None,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep the monthly segment flow mart current while transactions arrive.
 
-    Two stateful queries over the same arriving rows, each emitting after
-    every batch only the (month, segment) groups it changed:
-
-    * additive partials of every measure, per (month, segment);
-    * distinct customers: a streaming de-duplication of (month, segment,
-      customer) followed by a count per (month, segment).
-
-    Both outputs are as small as the number of groups, and the state is held
-    in the state store, so the cost of a batch does not grow with history.
-    :func:`read_monthly_segment_flows` joins the latest rows of both.  With
-    ``compact_every`` each change log is compacted after every that many batches.
+    Each batch adds one row per month, segment and customer it changes.  These rows give the sums and the
+    exact number of distinct customers together.  With ``compact_every`` they are compacted after
+    every that many batches.
     """
     spark = stream.sparkSession
-    accounts = _stored_dimension(conti, clienti, folders.dimension).select("conto_id", "cliente_id", "segmento")
-    rows = _flow_rows(stream, accounts)
-    measures = rows.groupBy(*_GROUP_KEYS).agg(*flows.flow_parts())
-    customers = (
-        rows.select(*_GROUP_KEYS, "cliente_id")
-        .dropDuplicates()
-        .groupBy(*_GROUP_KEYS)
-        .agg(F.count(F.lit(1)).alias("customers"))
-    )
-    started = []
-    for name, frame in (("measures", measures), ("customers", customers)):
-        log = f"{folders.root}/{name}"
-
-        def upsert(changed: DataFrame, batch_id: int, log: str = log) -> None:
-            write_batch(changed, log, batch_id, files=CHANGE_FILES)
-            if _due(batch_id, compact_every):
-                compact(spark, log, _GROUP_KEYS, changed.schema)
-
-        writer = (
-            frame.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{folders.checkpoint}/{name}")
-            .foreachBatch(upsert)
-        )
-        started.append(_start(writer, trigger))
-    return started
-
-
-def _flow_log_schemas(spark: SparkSession) -> tuple[StructType, StructType]:
-    rows = _flow_rows(
-        spark.createDataFrame([], MOVIMENTI),
-        spark.createDataFrame([], "conto_id bigint, cliente_id bigint, segmento string"),
-    )
-    measure_schema = rows.groupBy(*_GROUP_KEYS).agg(*flows.flow_parts()).schema
-    count_schema = StructType([*measure_schema.fields[:2]]).add("customers", "long")
-    return measure_schema, count_schema
+    conti = _stored(conti.select("conto_id", "cliente_id"), folders.dimension, "conti")
+    clienti = _stored(clienti, folders.dimension, "clienti")
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        write_batch(flows.customer_flow_parts(batch, conti, clienti), folders.output, batch_id)
+        if _due(batch_id, compact_every):
+            compact_monthly_segment_flows(spark, folders)
 
-def compact_monthly_segment_flows(spark: SparkSession, folders: StreamFolders) -> None:
-    """Snapshot both change logs of the monthly flow stream."""
-    measure_schema, count_schema = _flow_log_schemas(spark)
-    compact(spark, f"{folders.root}/measures", _GROUP_KEYS, measure_schema)
-    compact(spark, f"{folders.root}/customers", _GROUP_KEYS, count_schema)
+    return _start(stream.writeStream.option("checkpointLocation", folders.checkpoint).foreachBatch(add), trigger)
+
+
+def compact_monthly_segment_flows(spark: SparkSession, folders: StreamFolders) -> int | None:
+    """Snapshot the sums per month, segment and customer so later reads skip the batches before."""
+    return compact(spark, folders.output, _flow_schema(spark), lambda rows: flows.merge_flow_parts(rows, *_FLOW_KEYS))
 
 
 def read_monthly_segment_flows(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """The monthly segment flow mart as of the last committed batches of both queries."""
-    measure_schema, count_schema = _flow_log_schemas(spark)
-    measures = latest_rows(spark, f"{folders.root}/measures", _GROUP_KEYS, measure_schema)
-    counts = latest_rows(spark, f"{folders.root}/customers", _GROUP_KEYS, count_schema).select(
-        F.col("mese").alias("c_mese"), F.col("segmento").alias("c_segmento"), "customers"
-    )
-    same_group = F.col("mese").eqNullSafe(F.col("c_mese")) & F.col("segmento").eqNullSafe(F.col("c_segmento"))
-    return flows.finish_group_partials(measures.join(counts, same_group, "left"), _GROUP_KEYS)
+    """The monthly segment flow mart as of the last stored batch."""
+    parts = flows.merge_flow_parts(read_partials(spark, folders.output, _flow_schema(spark)), *_FLOW_KEYS)
+    return flows.summarise_customer_partials(parts, _FLOW_KEYS[:2], flows.FLOW_MEASURES)

@@ -38,10 +38,9 @@ def tables(spark):
 
 def test_customer_totals_are_exact(ansi, tables):
     movimenti, conti, _ = tables
-    one_step = customers.window_transactions_with_owner(movimenti, conti, AS_OF).groupBy("cliente_id").agg(
-        *customers.transaction_kpi_columns()
-    )
-    for kpis in (customers.transaction_kpis(movimenti, conti, AS_OF), one_step):
+    parts = customers.customer_transaction_parts(movimenti, conti, AS_OF)
+    stored = customers.kpis_from_customer_parts(customers.merge_transaction_parts(parts, "cliente_id"))
+    for kpis in (customers.transaction_kpis(movimenti, conti, AS_OF), stored):
         row = kpis.first()
         assert row.tot_entrate_12m == 12 * LARGEST
         assert row.tot_uscite_12m == -11 * LARGEST - Decimal("0.01")

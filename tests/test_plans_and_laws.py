@@ -132,19 +132,6 @@ def test_distinct_customer_estimate_is_within_five_percent(spark, data):
     assert off.count() == 0
 
 
-def test_broadcast_only_under_the_counted_limit(spark):
-    from bankmarts.sources.sizing import broadcast_if_small
-
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        big = spark.range(1000).withColumnRenamed("id", "k")
-        small = spark.range(10).withColumnRenamed("id", "k")
-        assert "BroadcastHashJoin" in plan_text(big.join(broadcast_if_small(small, max_rows=10), "k"))
-        assert "BroadcastHashJoin" not in plan_text(big.join(broadcast_if_small(small, max_rows=9), "k"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_hot_account_join_is_split_by_adaptive_execution(spark):
     """The account holding a tenth of all transactions gets its join partition split at run time.
 

@@ -13,10 +13,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bankmarts.operators import customers, flows
 from bankmarts.sources.raw import read_raw_tables
-from bankmarts.streaming import changelog, marts
+from bankmarts.streaming import marts, partials
 from tests.conftest import assert_same_rows, raw_dir
 
 AS_OF = "2025-01-15"
@@ -51,8 +52,7 @@ def landing(scratch):
 
 
 def run(start, *args):
-    started = start(*args, trigger={"availableNow": True})
-    marts.await_all(started if isinstance(started, list) else [started])
+    marts.await_all([start(*args, trigger={"availableNow": True})])
 
 
 def test_streamed_kpis_survive_restart_and_replay(spark, scratch, landing):
@@ -140,8 +140,8 @@ def test_streams_read_every_row_of_a_table_stored_as_a_folder(spark, scratch, la
     assert_same_rows(marts.read_enriched_output(spark, folders), [tuple(r) for r in expected.collect()])
 
 
-def test_an_unreadable_change_log_raises(spark, scratch):
+def test_unreadable_partials_raise(spark, scratch):
     Path(scratch, "log", "batch_id=0").mkdir(parents=True)
     Path(scratch, "log", "batch_id=0", "part-0.parquet").write_text("made up for this test: not Parquet")
     with pytest.raises(Exception, match="(?i)parquet|read"):
-        changelog.read_log(spark, f"{scratch}/log", marts.KPI_SCHEMA).collect()
+        partials.read_log(spark, f"{scratch}/log", StructType()).collect()
