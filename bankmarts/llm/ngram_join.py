@@ -7,8 +7,9 @@ of two documents is the product of their rows.  It is never formed whole:
 * With the columns ordered from rare to common, two documents that are similar
   enough must meet in the first few columns of both; only those enter the join,
   and a position too far down or a size too different rules a pair out.
-* The columns are cut into blocks.  The counts of two documents in each block
-  bound their overlap, which discards most pairs before any set is compared.
+* The columns are cut into blocks, more of them for larger sets, so that a block holds only a few
+  n-grams of a document.  The counts of two documents in each block bound their overlap, which
+  discards nearly all pairs that are not similar before any set is compared.
 * What is left is counted exactly.
 
 A column shared by very many documents would pair them all.  Its documents are
@@ -22,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +31,13 @@ from bankmarts.llm.components import connected_components
 from bankmarts.llm.hashing import mixed, shingle_hashes, text_chunks, word_hashes
 from bankmarts.session import checkpoint_dir, fresh_folder
 
-BLOCKS = 64
-# Common n-grams are counted in this many hashed cells, 4 bytes each; the
+# The fewest blocks of a document, as a power of two, and how many n-grams a block holds at least on average beyond them.
+FEWEST_BLOCKS, IN_BLOCK = 6, 2
+# The documents that hold an n-gram are counted in this many hashed cells, 4 bytes each; the
 # counts only order the columns, and any order gives the same links.
 CELLS = 1 << 22
-COMMON_IN_BATCH = 16
+# Counts that a task reports are whole steps or more.
+STEP = 32
 
 
 def document_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -49,15 +53,22 @@ def document_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 
 def _common_cells(documents: DataFrame, width: int) -> np.ndarray:
-    """How many documents hold the common n-grams of each cell: at most CELLS numbers on the driver."""
+    """About how many documents hold the n-grams of each cell: at most CELLS numbers on the driver.
+
+    A task counts all of its documents.  It reports a count under one step as a whole step, but only as
+    often as makes up for that, so sums over many tasks are right on average and n-grams that are rare in
+    every task but common in all are known as common.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(CELLS, np.int32)
         for batch in batches:
-            counts = np.zeros(CELLS, np.int32)
             for held in document_sets(batch.column(0), width):
                 counts[(held % np.uint64(CELLS)).astype(np.int64)] += 1
-            cells = np.flatnonzero(counts >= COMMON_IN_BATCH)
-            yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells].astype(np.int64))], ["cell", "n"])
+        cells = np.flatnonzero(counts)
+        chance = mixed(cells.astype(np.uint64) + np.uint64(CELLS * (1 + TaskContext.get().partitionId()))) % np.uint64(STEP)
+        cells = cells[counts[cells] > chance.astype(np.int64)]
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(np.maximum(counts[cells], STEP).astype(np.int64))], ["cell", "n"])
 
     found = documents.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
     table = found.toArrow()
@@ -66,6 +77,18 @@ def _common_cells(documents: DataFrame, width: int) -> np.ndarray:
     return common
 
 
+def block_counts(held: np.ndarray) -> np.ndarray:
+    """How many n-grams of a set lie in each of its blocks; neighbouring blocks add up to those of a smaller set."""
+    bits = max(FEWEST_BLOCKS, (len(held) // IN_BLOCK).bit_length() - 1)
+    return np.bincount((held >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype("<u2")
+
+
+def most_shared(left: np.ndarray, right: np.ndarray) -> int:
+    """The largest overlap that two sets can have by their block counts."""
+    blocks = min(len(left), len(right))
+    return int(np.minimum(left.reshape(blocks, -1).sum(1), right.reshape(blocks, -1).sum(1)).sum())
+
+
 def _rows(documents: DataFrame, width: int, percent: int, common: np.ndarray) -> DataFrame:
     """Per document: set size, set fingerprint, first columns, and counts per block."""
     shared = documents.sparkSession.sparkContext.broadcast(common)
@@ -80,7 +103,7 @@ def _rows(documents: DataFrame, width: int, percent: int, common: np.ndarray) ->
                 sizes.append(size)
                 columns.append(held[order][: size + (-percent * size // 100) + 1 if size else 0].view(np.int64))
                 prints.append(np.array([mixed(held).sum(), mixed(~held).sum()], np.uint64).tobytes())
-                blocks.append(np.bincount((held >> np.uint64(58)).astype(np.int64), minlength=BLOCKS).astype("<u4").tobytes())
+                blocks.append(block_counts(held).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),
                  pa.array(columns, pa.list_(pa.int64())), pa.array(blocks, pa.binary())],
@@ -95,13 +118,12 @@ def _within_blocks(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (
-                np.frombuffer(b"".join(batch.column(name).to_pylist()), "<u4").reshape(-1, BLOCKS).astype(np.int64)
-                for name in ("a_blocks", "b_blocks")
-            )
-            most = np.minimum(left, right).sum(1)
-            enough = 100 * most >= percent * (left.sum(1) + right.sum(1) - most)
-            yield batch.select(["a", "b"]).filter(pa.array(enough))
+            enough = []
+            for a, b in zip(batch["a_blocks"], batch["b_blocks"], strict=True):
+                left, right = (np.frombuffer(x.as_py(), "<u2").astype(np.int64) for x in (a, b))
+                most = most_shared(left, right)
+                enough.append(100 * most >= percent * (int(left.sum()) + int(right.sum()) - most))
+            yield batch.select(["a", "b"]).filter(pa.array(enough, pa.bool_()))
 
     blocks = rows.select("doc_id", "blocks")
     counted = pairs.distinct().join(blocks.toDF("a", "a_blocks"), "a").join(blocks.toDF("b", "b_blocks"), "b")
