@@ -28,7 +28,7 @@ _POWERS: dict[int, np.ndarray] = {}
 def powers(count: int, inverse: bool = False) -> np.ndarray:
     """The first ``count`` powers of the base, or of its inverse."""
     base = pow(BASE, -1, 1 << 64) if inverse else BASE
-    if len(_POWERS.get(base, ())) < count:
+    if base not in _POWERS or len(_POWERS[base]) < count:
         steps = np.full(max(CHUNK_BYTES + 1, count), base, np.uint64)
         steps[0] = 1
         _POWERS[base] = np.cumprod(steps, dtype=np.uint64)

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankmarts.llm.text import words, worded_lines
+from bankmarts.llm.text import BLANKS, words, worded_lines
 from bankmarts.session import checkpoint_dir
 
 MIN_LINES = 2
@@ -64,8 +64,7 @@ def dedup_lines(
 
     A run has at least ``min_lines`` lines, or is a single line of 50 words or more; a shorter
     single line, such as a heading, stays.  "Earlier" is by id, then by line, so the first copy of a run
-    always stays.  Lines without a word belong to no run, and are dropped from
-    texts that lose lines; all other texts stay as they are.  A NULL text stays NULL with
+    always stays.  Lines without a word belong to no run and stay where they are.  A NULL text stays NULL with
     no lines.  Repeated rows of one id are one document and share their fate.
     """
     checkpoint_dir(documents.sparkSession)
@@ -74,12 +73,16 @@ def dedup_lines(
     runs = repeated_runs(lined, min_lines).groupBy("doc_id").agg(F.collect_set(F.struct("line", "last")).alias("runs"))
     spans = F.array_distinct(F.flatten(F.transform("runs", lambda run: F.sequence(run["line"], run["last"]))))
     deleted = runs.select("doc_id", spans.alias("deleted"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "deleted")
+    # Lines were numbered without the blank ones between them, which stay.
+    every = F.split("text", "\n")
+    numbered = F.filter(F.transform(every, lambda line, k: F.when(F.btrim(line, F.lit(BLANKS)) != "", k)), lambda k: k.isNotNull())
+    gone = F.transform("deleted", lambda line: F.get(numbered, line))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), gone)
     n_runs = F.size("deleted") - F.size(F.array_intersect("deleted", F.transform("deleted", lambda line: line + 1)))
     return lined.join(deleted, "doc_id", "left").select(
         "doc_id",
         F.when(F.col("deleted").isNull(), F.col("text"))
-        .otherwise(F.array_join(F.transform(kept, lambda k: F.get("lines", k)), "\n")).alias("text"),
+        .otherwise(F.array_join(F.transform(kept, lambda k: F.get(every, k)), "\n")).alias("text"),
         F.size("lines").cast("long").alias("n_lines"),
         F.coalesce(F.size("deleted"), F.lit(0)).cast("long").alias("n_deleted"),
         F.when(F.col("deleted").isNull(), 0).otherwise(n_runs).cast("long").alias("n_runs"),

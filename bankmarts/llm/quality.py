@@ -128,7 +128,11 @@ def judge(
     """
     rules = default_rules() if rules is None else dict(rules)
     raw = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    order = cascade_order(base_measures(raw.limit(sample_rows)), rules, sample_rows) if rules else []
+    order = []
+    if rules:
+        # Collected, so that Spark opens only as many partitions as it needs to find the rows.
+        sample = raw.sparkSession.createDataFrame(raw.limit(sample_rows).collect(), raw.schema)
+        order = cascade_order(base_measures(sample), rules, sample_rows)
     rejected = F.when(F.col("base_failed"), True)
     for name in order:
         rejected = rejected.when(rules[name], True)
