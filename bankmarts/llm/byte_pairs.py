@@ -52,7 +52,11 @@ class BytePairs:
         joined = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs]
         self.ranks = {(a, b): rank for rank, (a, b, _) in enumerate(joined)}
         self.joined = [ab for _, _, ab in joined]
-        self.bytes = [vocabulary[letter] for letter in letters]
+        self.bytes = np.array([vocabulary[letter] for letter in letters], np.int64)
+        self.size = len(vocabulary)
+        keys = np.array([a * self.size + b for a, b, _ in joined], np.int64)
+        self.order = np.argsort(keys)
+        self.keys = np.append(keys[self.order], -1)
         self.special = {token["content"]: token["id"] for token in model["added_tokens"]}
         of_letter = {letter: b for b, letter in enumerate(letters)}
         self.tokens = {i: bytes(map(of_letter.__getitem__, token)) for token, i in vocabulary.items()}
@@ -68,27 +72,13 @@ class BytePairs:
         return [w for part in parts for w in ([part] if part in self.special else self.word.findall(part))]
 
     def merge(self, word: str) -> list[int]:
-        """The ids of one word: the pair that was learned first is joined first, from the left."""
+        """The ids of one word of any length: the pair that was learned first is joined first, from the left.
+
+        A queue of pairs and links between neighbours keep the cost nearly in proportion to the word.
+        """
         if word in self.special:
             return [self.special[word]]
-        ids = [self.bytes[b] for b in word.encode()]
-        return self._merge_short(ids) if len(ids) <= LONGEST else self._merge_long(ids)
-
-    def _merge_short(self, ids: list[int]) -> list[int]:
-        ranks, never = self.ranks, len(self.ranks)
-        found = [ranks.get(pair, never) for pair in zip(ids, ids[1:], strict=False)]
-        while found and (rank := min(found)) < never:
-            k = found.index(rank)
-            ids[k: k + 2] = [self.joined[rank]]
-            del found[k]
-            if k:
-                found[k - 1] = ranks.get((ids[k - 1], ids[k]), never)
-            if k < len(found):
-                found[k] = ranks.get((ids[k], ids[k + 1]), never)
-        return ids
-
-    def _merge_long(self, ids: list[int | None]) -> list[int]:
-        """The same with a queue of pairs and links between neighbours, whose cost hardly grows faster than the word."""
+        ids: list[int | None] = self.bytes[list(word.encode())].tolist()
         ranks, end = self.ranks, len(ids)
         before, after = list(range(-1, end - 1)), list(range(1, end + 1))
         queue = [(ranks[pair], k) for k, pair in enumerate(zip(ids, ids[1:], strict=False)) if pair in ranks]
@@ -106,6 +96,45 @@ class BytePairs:
                     heappush(queue, (ranks[ids[a], ids[b]], a))
         return [i for i in ids if i is not None]
 
+    def _pair_ranks(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """When each pair was learned; one past the last merge for pairs that never were."""
+        keys = first * self.size + second
+        place = np.searchsorted(self.keys[:-1], keys)
+        return np.where(self.keys[place] == keys, np.append(self.order, 0)[place], len(self.order))
+
+    def merge_many(self, letters: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of many short words, and how many each has; in every round, each word joins its first-learned pair."""
+        never, joined = len(self.order), np.array(self.joined)
+        word, ids = np.repeat(np.arange(len(lengths)), lengths), self.bytes[letters]
+
+        def ranks_at(at: np.ndarray) -> np.ndarray:
+            following = np.minimum(at + 1, len(ids) - 1)
+            inside = (following > at) & (word[at] == word[following])
+            return np.where(inside, self._pair_ranks(ids[at], ids[following]), never)
+
+        ranks = ranks_at(np.arange(len(ids)))
+        done = []
+        while len(ids):
+            first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+            count, least = np.diff(np.append(first, len(ids))), np.minimum.reduceat(ranks, first)
+            going = np.repeat(least < never, count)
+            done.append((word[~going], ids[~going]))
+            word, ids, ranks = word[going], ids[going], ranks[going]
+            join = np.flatnonzero(ranks == np.repeat(least, count)[going])
+            # In a run of one letter the pairs overlap; every second one is joined.
+            run = np.flatnonzero(np.append(True, join[1:] != join[:-1] + 1))[: len(join)]
+            join = join[(np.arange(len(join)) - np.repeat(run, np.diff(np.append(run, len(join))))) % 2 == 0]
+            ids[join] = joined[ranks[join]]
+            stay = np.ones(len(ids), bool)
+            stay[join + 1] = False
+            word, ids, ranks = word[stay], ids[stay], ranks[stay]
+            join -= np.arange(len(join))
+            changed = np.concatenate([join, join[join > 0] - 1])
+            ranks[changed] = ranks_at(changed)
+        word = np.concatenate([w for w, _ in done]) if done else word
+        ids = np.concatenate([i for _, i in done]) if done else ids
+        return ids[np.argsort(word, kind="stable")].astype(np.int32), np.bincount(word, minlength=len(lengths))
+
 
 def read_model(path: str | None = None) -> BytePairs:
     """A vocabulary file of the tokenizers library; by default the one in the folder ``TOKENIZER_DIR``."""
@@ -130,7 +159,7 @@ def _frequent_words(documents: DataFrame, model: BytePairs) -> DataFrame:
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [model.merge(word) for word in batch.column(0).to_pylist()]
+            ids = list(map(model.merge, batch.column(0).to_pylist()))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["word", "ids"])
 
     checkpoint_dir(documents.sparkSession)
@@ -159,7 +188,8 @@ def _share_file(spark: SparkSession, content: bytes) -> str:
 def compile_lexicon(documents: DataFrame, model: BytePairs) -> str:
     """Compile the frequent words of the documents and give the file to all executors; return its name."""
     found = _frequent_words(documents.select("text"), model).toArrow().to_pydict()
-    entries = sorted((word.encode(), ids) for word, ids in zip(found["word"], found["ids"], strict=True))
+    entries = dict(zip(found["word"], found["ids"], strict=True)) | {token: [i] for token, i in model.special.items()}
+    entries = sorted((word.encode(), ids) for word, ids in entries.items())
     array = compile_words([word for word, _ in entries], [ids for _, ids in entries])
     return _share_file(documents.sparkSession, array.tobytes())
 
@@ -169,14 +199,6 @@ class Encoder:
 
     def __init__(self, model: BytePairs, lexicon: Lexicon):
         self.model, self.lexicon = model, lexicon
-        self.merged: dict[str, list[int]] = {}
-
-    def _merge(self, word: str) -> list[int]:
-        if (ids := self.merged.get(word)) is None:
-            if len(self.merged) > HELD:
-                self.merged.clear()
-            ids = self.merged[word] = self.model.merge(word)
-        return ids
 
     def encode(self, data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some texts, given their bytes and where each starts, and where each one's ids start."""
@@ -192,13 +214,22 @@ class Encoder:
         starts = np.append(0, ends)[:-1]
         place = self.lexicon.find(data, starts, ends - starts)
 
-        # Ids of other words are appended to those of the lexicon; then each word's are picked from there.
-        others = np.flatnonzero(place < 0)
-        own = [self._merge(words[k]) for k in others.tolist()]
+        # Other words are merged, short ones together.  Their ids are appended to those of the
+        # lexicon; then each word's are picked from there.
         first, last = self.lexicon.ends[place].astype(np.int64), self.lexicon.ends[place + 1].astype(np.int64)
-        last[others] = len(self.lexicon.outputs) + np.cumsum([len(ids) for ids in own])
-        first[others] = last[others] - [len(ids) for ids in own]
-        ids = np.concatenate([self.lexicon.outputs, np.array([i for ids in own for i in ids], np.int32)])
+        ids, lengths = [self.lexicon.outputs], ends - starts
+        for k in np.flatnonzero((place < 0) & (lengths > LONGEST)).tolist():
+            own = self.model.merge(words[k])
+            first[k] = sum(map(len, ids))
+            last[k] = first[k] + len(own)
+            ids.append(np.array(own, np.int32))
+        short = np.flatnonzero((place < 0) & (lengths <= LONGEST))
+        until = np.cumsum(lengths[short])
+        letters = np.repeat(starts[short] - until + lengths[short], lengths[short]) + np.arange(until[-1] if len(until) else 0)
+        own, count = self.model.merge_many(data[letters], lengths[short])
+        last[short] = sum(map(len, ids)) + np.cumsum(count)
+        first[short] = last[short] - count
+        ids = np.concatenate([*ids, own])
         until = np.append(0, np.cumsum(last - first))
         return ids[np.repeat(first - until[:-1], last - first) + np.arange(until[-1])], until[counts]
 
@@ -246,8 +277,8 @@ def decode(encoded: DataFrame, model: BytePairs) -> DataFrame:
             texts = []
             for packed in batch.column(1):
                 ids = np.minimum(np.frombuffer(packed.as_py() or b"", "<u4"), longest)
-                found = tokens.take(pa.array(ids))
-                texts.append(b"".join(found.to_pylist()).decode("utf-8", "replace"))
+                _, _, joined = tokens.take(pa.array(ids)).buffers()
+                texts.append(joined.to_pybytes().decode("utf-8", "replace") if len(ids) else "")
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, text string")
