@@ -10,19 +10,13 @@ from pyspark.sql import SparkSession
 # Settings the jobs are tuned for.  Adaptive execution re-plans joins and
 # partition counts from runtime sizes and splits skewed join partitions.
 # Broadcasts are left to Spark (a side is broadcast only when its measured
-# size is under spark.sql.autoBroadcastJoinThreshold), except where a job
-# has counted the side first.
+# size is under spark.sql.autoBroadcastJoinThreshold).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Streaming state (per customer, per month-segment-customer) lives off-heap
-    # in RocksDB, with changelog checkpoints so commits write only changes.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Let Spark remove checkpoint files (the refresh's transaction aggregate)
     # once nothing references them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
