@@ -1,4 +1,4 @@
-"""Balance snapshots of accounts: checked against transactions, and summed per month and segment.
+"""Balance snapshots of accounts: checked against transactions, followed day by day, and summed per month and segment.
 
 Transactions are first summed per account and day.  What follows sees at most one row per
 account and calendar day, so an account that carries a large share of all transactions is
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankmarts.functions.dates import month_number, year_number
+from bankmarts.functions.dates import DateLike, date_col, month_number, year_number
 from bankmarts.functions.money import as_amount, sum_cents, to_cents
 from bankmarts.operators.flows import account_dimension, completed
 
@@ -112,3 +112,45 @@ def monthly_balance_trend(saldi_conti: DataFrame, conti: DataFrame, clienti: Dat
         year_number(F.col("mese")).alias("anno"), month_number(F.col("mese")).alias("mese"),
         "segmento", "num_conti", "saldo_totale",
     )
+
+
+def overdraft_usage(saldi_conti: DataFrame, conti: DataFrame, movimenti: DataFrame, as_of: DateLike) -> DataFrame:
+    """Per account and month with a negative balance: days overdrawn and beyond the limit, lowest balance and their sum.
+
+    A day's balance is the latest snapshot plus the completed transactions since.  It changes only
+    on days with either, so each such day stands for all days until the next, and is split
+    only where months end.  Days run from an account's first snapshot to ``as_of``.
+    """
+    last_day = date_col(as_of)
+    days = (
+        snapshots(saldi_conti).select("conto_id", F.col("data_saldo").alias("giorno"), "saldo")
+        .unionByName(daily_completed(movimenti).drop("num"), allowMissingColumns=True)
+        .where(F.col("giorno") <= last_day)
+        .groupBy("conto_id", "giorno")
+        .agg(F.max("saldo").alias("saldo"), as_amount(F.coalesce(F.sum("netto"), F.lit(0))).alias("netto"))
+    )
+    in_order = Window.partitionBy("conto_id").orderBy("giorno")
+    moved = days.withColumn("mosso", F.sum("netto").over(in_order))
+    # What has moved up to a snapshot is part of it.
+    start = F.last(F.when(F.col("saldo").isNotNull(), F.col("saldo") - F.col("mosso")), ignorenulls=True).over(in_order)
+    overdrawn = moved.select(
+        "conto_id", F.col("giorno").alias("dal"),
+        F.coalesce(F.date_sub(F.lead("giorno").over(in_order), 1), last_day).alias("al"),
+        as_amount(start + F.col("mosso")).alias("saldo"),
+    ).where("saldo < 0")
+
+    first_of_month = F.explode(F.sequence(F.trunc("dal", "month"), F.trunc("al", "month"), F.expr("INTERVAL 1 MONTH")))
+    num_days = F.datediff(F.least("al", F.last_day("mese")), F.greatest("dal", "mese")) + 1
+    beyond = F.col("saldo") < -F.coalesce("fido_accordato", F.lit(0))
+    return (
+        overdrawn.join(conti.select("conto_id", "fido_accordato"), "conto_id")
+        .withColumn("mese", first_of_month)
+        .withColumn("giorni", num_days.cast("bigint"))
+        .groupBy("conto_id", year_number(F.col("mese")).alias("anno"), month_number(F.col("mese")).alias("mese"))
+        .agg(
+            F.sum("giorni").alias("giorni_scoperto"),
+            F.sum(F.when(beyond, F.col("giorni")).otherwise(0)).alias("giorni_oltre_fido"),
+            F.min("saldo").alias("saldo_minimo"),
+            F.sum(F.col("saldo") * F.col("giorni").cast("decimal(9,0)")).cast("decimal(38,2)").alias("somma_scoperti"),
+        )
+    )

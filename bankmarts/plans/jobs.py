@@ -21,8 +21,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from bankmarts.functions.dates import DateLike
-from bankmarts.operators import balances, churn_model, closings, customers, flows, packages, quality
-from bankmarts.plans import quarantine, refresh, settlement
+from bankmarts.operators import balances, churn_model, closings, clusters, customers, flows, forecast, packages, payments, quality
+from bankmarts.operators import registrations
+from bankmarts.plans import cleaning, quarantine, refresh, settlement
 from bankmarts.session import checkpoint_dir, fresh_folder
 from bankmarts.streaming import marts
 from bankmarts.sources.raw import RawTables, read_raw_table, read_raw_tables, read_table, write_table
@@ -36,6 +37,9 @@ DEFAULT_AS_OF = dt.date(2025, 1, 15)
 DEFAULT_LOADED_AT = dt.datetime(2025, 1, 16, 2, 0, 0)
 # Predictions are made as of an earlier date, so that they can be held against what followed.
 PREDICTED_AS_OF = dt.date(2024, 6, 30)
+FORECAST_AS_OF = dt.date(2024, 9, 30)
+# The day of the latest balance snapshots.
+BALANCES_AS_OF = dt.date(2024, 12, 31)
 
 
 def run_as_of(spark: SparkSession) -> dt.date:
@@ -318,6 +322,41 @@ def churn_prediction(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def clean_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write customers with one spelling per code and city, and discarded values apart; return the first table."""
+    return cleaning.clean_customers(_raw(spark, raw_dir).clienti, fresh_folder(spark, "cleaning"))
+
+
+def linked_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Groups of customer records that share an email address, or a name and birth date."""
+    return registrations.linked_customers(_raw(spark, raw_dir).clienti)
+
+
+def customer_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Five groups of customers that are alike in assets and transactions."""
+    raw = _raw(spark, raw_dir)
+    checkpoint_dir(spark)
+    return clusters.customer_clusters(raw.clienti, raw.conti, raw.movimenti, run_as_of(spark))
+
+
+def monthly_flow_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Transactions, inflows and outflows expected per segment from October to December 2024."""
+    raw = _raw(spark, raw_dir)
+    checkpoint_dir(spark)
+    return forecast.monthly_flow_forecast(raw.movimenti, raw.conti, raw.clienti, FORECAST_AS_OF)
+
+
+def overdraft_usage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Days overdrawn, days beyond the limit and overdrawn sums per account and month."""
+    raw = _raw(spark, raw_dir)
+    return balances.overdraft_usage(read_raw_table(spark, raw_dir, "saldi_conti"), raw.conti, raw.movimenti, BALANCES_AS_OF)
+
+
+def unusual_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Payments far above what the same account spent per transaction in the 12 months before."""
+    return payments.unusual_transactions(_raw(spark, raw_dir).movimenti)
+
+
 # Refreshes.
 
 

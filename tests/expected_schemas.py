@@ -165,4 +165,18 @@ SCHEMAS = {
         "priorita string, pacchetto_id bigint, num_reclami_chiusi bigint, num_misurati bigint, giorni_medi double, "
         "giorni_p90 bigint, giorni_massimi bigint"
     ),
+    "clean_customers": (
+        "cliente_id bigint, nome string, cognome string, data_nascita date, genere string, citta string, regione string, "
+        "email string, stato string, segmento string, pacchetto_id bigint, data_apertura date, aum decimal(18,2), "
+        "reddito_annuo decimal(18,2), score_credito int"
+    ),
+    "linked_customers": "cliente_id bigint, gruppo_id bigint, num_clienti bigint",
+    "overdraft_usage": (
+        "conto_id bigint, anno bigint, mese bigint, giorni_scoperto bigint, giorni_oltre_fido bigint, "
+        "saldo_minimo decimal(28,2), somma_scoperti decimal(38,2)"
+    ),
+    "unusual_transactions": (
+        "movimento_id bigint, conto_id bigint, data_operazione date, importo decimal(18,2), num_precedenti bigint, "
+        "media double, deviazione double"
+    ),
 }

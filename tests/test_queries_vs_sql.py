@@ -29,7 +29,7 @@ BATCH_QUERIES = [
     "streaming_enriched_transactions", "streaming_transaction_kpis", "valuable_customers_at_risk",
     "package_segment_fit", "closed_customers_with_activity", "package_revenue_by_segment",
     "settled_transactions", "balance_reconciliation", "monthly_balance_trend", "monthly_churn",
-    "complaint_resolution_days",
+    "complaint_resolution_days", "clean_customers", "linked_customers", "overdraft_usage", "unusual_transactions",
 ]
 
 
