@@ -135,17 +135,12 @@ def fit_field(texts: pa.Array, toxic: np.ndarray, rounds: int = 60) -> Field:
     """Fit the field to documents and their labels by gradient ascent on the likelihood of the word labels."""
     single = [read_words(data, edges) for _, data, edges in text_chunks(texts, limit=0)]
     known = _sentences(single, toxic)
-    # Sentences with a toxic word, and every fourth of the others.
-    cells, target, sentences, size = [], [], [0], 0
-    for turn, ((sentence, _), label) in enumerate(zip(known, _word_labels(known), strict=True)):
-        if label.any() or turn % 4 == 0:
-            cells.append(sentence)
-            target.append(label)
-            size += len(label)
-            sentences.append(size)
+    cells, target = [sentence for sentence, _ in known], _word_labels(known)
+    sentences = np.concatenate([[0], np.cumsum([len(label) for label in target])]).astype(np.int64)
+    size = int(sentences[-1])
     field = Field(np.zeros(CELLS), -4.0, np.ones((2, 2)), (0.0, 1.0))
     if size:
-        all_cells, goal, edges = np.concatenate(cells, 1), np.concatenate(target).astype(float), np.array(sentences)
+        all_cells, goal, edges = np.concatenate(cells, 1), np.concatenate(target).astype(float), sentences
         inner = np.ones(size, bool)
         inner[edges[:-1]] = False
         inner = np.flatnonzero(inner)
