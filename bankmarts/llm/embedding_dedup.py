@@ -3,7 +3,7 @@
 Every vector is described by its nearest reference points, the pivots, in
 order.  Close vectors see nearly the same pivots first, so candidates are read
 from inverted lists and must share at least two pivots; then the exact cosine decides.
-The denser the vectors lie, the fewer pivots are used, until a sample of links shares enough of them.
+The denser the vectors lie, the fewer pivots are used, until a sample of true links shares enough of them.
 
 A large group of almost equal vectors would fill one list with pairs.  Vectors
 with the same description that lie within half the allowed angle of their
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankmarts.llm.components import connected_components
+from bankmarts.operators.components import connected_components
 from bankmarts.session import checkpoint_dir
 
 # Pivots grow with the root of the number of vectors, up to a table of a few MB on every executor.
@@ -30,16 +30,11 @@ MAX_PIVOTS = 8192
 # For vectors that point everywhere; those that lean one way have closer pivots.
 MAX_PIVOT_COSINE = 0.8
 NEAREST = 8
-# Vectors whose links show whether the pivots serve, and the share of these links to find.
+# Vectors with a linked one each, which show whether the pivots serve, and the share of these links to find.
 PROBES = 1024
 MIN_RECALL = 0.99
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    """A column of equally long lists as a matrix."""
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
-
-
 def _normalised(vectors: DataFrame) -> DataFrame:
     """``(vec_id, label, size, unit)`` of the vectors that can link: no NULL or non-finite component, not all zero."""
 
@@ -64,15 +59,55 @@ def _normalised(vectors: DataFrame) -> DataFrame:
     return usable.mapInArrow(scale, f"vec_id long, label {label}, size int, unit array<double>")
 
 
-def _recall(pivots: np.ndarray, probes: np.ndarray, min_cosine: float) -> float:
-    """The share of the links among ``probes`` whose ends have two of their nearest pivots in common."""
-    linked = np.triu(probes @ probes.T >= min_cosine, 1)
-    if not linked.any():
+def _matrix(units: list[np.ndarray], width: int) -> np.ndarray:
+    """Vectors as rows of ``width`` columns, shorter ones filled up with zeros."""
+    rows = np.zeros((len(units), width))
+    for row, unit in enumerate(units):
+        rows[row, : len(unit)] = unit[:width]
+    return rows
+
+
+def _partners(vectors: DataFrame, ids: np.ndarray, sizes: np.ndarray, probes: np.ndarray, min_cosine: float) -> dict[int, np.ndarray]:
+    """For each probe, by its row: one of the vectors of the whole table that it links with, drawn by hash.
+
+    Linked vectors are rare in a large table, so a sample of vectors alone would hold none of them.
+    """
+    shared = vectors.sparkSession.sparkContext.broadcast((ids, sizes, probes))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, own_sizes, points = shared.value
+        for whole in batches:
+            for start in range(0, whole.num_rows, PROBES):
+                batch = whole.slice(start, PROBES)
+                units = _matrix([u.values.to_numpy() for u in batch["unit"]], points.shape[1])
+                linked = (points @ units.T >= min_cosine) & (own_sizes[:, None] == batch["size"].to_numpy())
+                linked &= own[:, None] != batch["vec_id"].to_numpy()
+                draws = batch["draw"].to_numpy()
+                first = np.where(linked, draws, np.iinfo(np.int64).max).argmin(1)
+                probe = np.flatnonzero(linked.any(1))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(probe, pa.int64()), pa.array(draws[first[probe]]), batch["unit"].take(pa.array(first[probe]))],
+                    ["probe", "draw", "unit"],
+                )
+
+    found = vectors.select("vec_id", "size", "unit", F.xxhash64("vec_id").alias("draw")).mapInArrow(
+        search, "probe long, draw long, unit array<double>"
+    )
+    return {r.probe: np.array(r.unit) for r in found.groupBy("probe").agg(F.min_by("unit", "draw").alias("unit")).collect()}
+
+
+def _recall(pivots: np.ndarray, left: np.ndarray, right: np.ndarray) -> float:
+    """The share of the links between rows of ``left`` and ``right`` whose ends have two of their nearest pivots in common."""
+    if not len(left):
         return 1.0
-    nearest = np.argpartition(-(probes @ pivots.T), min(NEAREST, len(pivots)) - 1, axis=1)[:, :NEAREST]
-    near = np.zeros((len(probes), len(pivots)), np.float32)
-    np.put_along_axis(near, nearest, 1, axis=1)
-    return float((near @ near.T >= 2)[linked].mean())
+
+    def near(ends: np.ndarray) -> np.ndarray:
+        nearest = np.argpartition(-(ends @ pivots.T), min(NEAREST, len(pivots)) - 1, axis=1)[:, :NEAREST]
+        seen = np.zeros((len(ends), len(pivots)), bool)
+        np.put_along_axis(seen, nearest, True, axis=1)
+        return seen
+
+    return float(((near(left) & near(right)).sum(1) >= 2).mean())
 
 
 def _pivots(vectors: DataFrame, min_cosine: float) -> np.ndarray:
@@ -81,10 +116,8 @@ def _pivots(vectors: DataFrame, min_cosine: float) -> np.ndarray:
     Close is meant relative to how close the vectors lie in general.
     """
     count = min(MAX_PIVOTS, max(NEAREST, math.ceil(PIVOTS_PER_ROOT * math.sqrt(vectors.count()))))
-    chosen = [r.unit for r in vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(count + PROBES).select("unit").collect()]
-    sample = np.zeros((len(chosen), max(map(len, chosen), default=0)))
-    for row, unit in enumerate(chosen):
-        sample[row, : len(unit)] = unit
+    chosen = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(count + PROBES).select("vec_id", "size", "unit").collect()
+    sample = _matrix([np.array(r.unit) for r in chosen], max((r.size for r in chosen), default=0))
     pivots, probes = sample[:count], sample[count:]
     some = pivots[:PROBES]
     usual = max(0.0, float(np.quantile((some @ some.T)[np.triu_indices(len(some), 1)], 0.25))) if len(some) > 1 else 0.0
@@ -96,7 +129,11 @@ def _pivots(vectors: DataFrame, min_cosine: float) -> np.ndarray:
     if len(apart) < NEAREST:
         apart += [row for row in range(len(pivots)) if row not in apart][: NEAREST - len(apart)]
     pivots = pivots[apart]
-    while len(pivots) > NEAREST and _recall(pivots, probes, min_cosine) < MIN_RECALL:
+    ids, sizes = (np.array([getattr(r, name) for r in chosen[count:]], np.int64) for name in ("vec_id", "size"))
+    partners = _partners(vectors, ids, sizes, probes, min_cosine) if len(probes) else {}
+    left = probes[list(partners)]
+    right = _matrix(list(partners.values()), sample.shape[1])
+    while len(pivots) > NEAREST and _recall(pivots, left, right) < MIN_RECALL:
         pivots = pivots[: max(NEAREST, len(pivots) // 2)]
     return pivots
 
