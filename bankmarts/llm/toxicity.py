@@ -13,7 +13,7 @@ occurs in several toxic documents and is hardly known to the others.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -107,7 +107,7 @@ def evidence(field: Field, words: Words) -> tuple[np.ndarray, np.ndarray]:
     return toxic, total[words.texts[1:]] - total[words.texts[:-1]]
 
 
-def _sentences(texts: list[Words], toxic: np.ndarray) -> list[tuple[np.ndarray, bool]]:
+def _sentences(texts: Iterable[Words], toxic: np.ndarray) -> list[tuple[np.ndarray, bool]]:
     """The different sentences of single texts, as cells, each with the label of the first text that has it."""
     found: dict[bytes, tuple[np.ndarray, bool]] = {}
     for words, label in zip(texts, toxic, strict=True):
@@ -131,16 +131,26 @@ def _word_labels(sentences: list[tuple[np.ndarray, bool]]) -> list[np.ndarray]:
     return [marked[cells].any(0) & toxic for cells, toxic in sentences]
 
 
+def _expected_moves(forward: np.ndarray, backward: np.ndarray, odds: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """How often each step between labels is expected, summed over all pairs of neighbouring words."""
+    before, after = (1 - forward, forward), (1 - backward, backward * odds)
+    total = sum(moves[i, j] * before[i] * after[j] for i in (0, 1) for j in (0, 1))
+    return np.array([[moves[i, j] * (before[i] / total) @ after[j] for j in (0, 1)] for i in (0, 1)])
+
+
 def fit_field(texts: pa.Array, toxic: np.ndarray, rounds: int = 60) -> Field:
     """Fit the field to documents and their labels by gradient ascent on the likelihood of the word labels."""
-    single = [read_words(data, edges) for _, data, edges in text_chunks(texts, limit=0)]
-    known = _sentences(single, toxic)
+    def single() -> Iterator[Words]:
+        return (read_words(data, edges) for _, data, edges in text_chunks(texts, limit=0))
+
+    known = _sentences(single(), toxic)
     cells, target = [sentence for sentence, _ in known], _word_labels(known)
     sentences = np.concatenate([[0], np.cumsum([len(label) for label in target])]).astype(np.int64)
     size = int(sentences[-1])
     field = Field(np.zeros(CELLS), -4.0, np.ones((2, 2)), (0.0, 1.0))
     if size:
         all_cells, goal, edges = np.concatenate(cells, 1), np.concatenate(target).astype(float), sentences
+        del known, cells, target
         inner = np.ones(size, bool)
         inner[edges[:-1]] = False
         inner = np.flatnonzero(inner)
@@ -152,10 +162,7 @@ def fit_field(texts: pa.Array, toxic: np.ndarray, rounds: int = 60) -> Field:
             likely, forward, backward = marginals(odds, edges, np.exp(moves))
             error = goal - likely
             slope = sum(np.bincount(c, error, CELLS) for c in all_cells) - 0.1 * weights
-            before = np.stack([1 - forward[inner - 1], forward[inner - 1]])
-            after = np.stack([1 - backward[inner], backward[inner] * odds[inner]])
-            steps = before[:, None] * np.exp(moves)[:, :, None] * after[None]
-            move_slope = observed - (steps / steps.sum((0, 1))).sum(2) - 0.1 * moves
+            move_slope = observed - _expected_moves(forward[inner - 1], backward[inner], odds[inner], np.exp(moves)) - 0.1 * moves
             squares += slope**2
             bias_square += error.sum() ** 2
             move_squares += move_slope**2
@@ -163,7 +170,7 @@ def fit_field(texts: pa.Array, toxic: np.ndarray, rounds: int = 60) -> Field:
             bias += 0.5 * error.sum() / np.sqrt(bias_square)
             moves += 0.2 * move_slope / np.sqrt(move_squares)
         field = Field(weights, float(bias), np.exp(moves), (0.0, 1.0))
-    amounts = np.array([evidence(field, words)[1][0] for words in single])
+    amounts = np.array([evidence(field, words)[1][0] for words in single()])
     return field._replace(curve=_fit_curve(np.log(amounts + 0.01), toxic))
 
 
