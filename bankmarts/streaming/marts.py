@@ -34,6 +34,9 @@ from bankmarts.streaming.partials import compact, read_log, read_partials, write
 # A century: by default Spark skips files a week older than the newest one it has read.
 MAX_FILE_AGE = "36500d"
 
+# Up to this size, the accounts of one join partition are looked up in a hash table, so transactions are not sorted.
+HASHED_ACCOUNTS = "64MB"
+
 # Columns of the enriched transaction table, with their types.
 ENRICHED_SCHEMA = StructType(
     [
@@ -121,6 +124,8 @@ def stream_enriched_transactions(
     accounts = _stored(flows.account_dimension(conti, clienti), folders.dimension, "accounts")
 
     def append(batch: DataFrame, batch_id: int) -> None:
+        # The stream has a session of its own: the caller's settings stay as they are.
+        batch.sparkSession.conf.set("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", HASHED_ACCOUNTS)
         enriched = flows.completed(batch).join(accounts, "conto_id").select(*flows.ENRICHED_COLUMNS)
         write_batch(enriched, folders.output, batch_id)
 

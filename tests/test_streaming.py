@@ -19,6 +19,7 @@ from bankmarts.operators import customers, flows
 from bankmarts.sources.raw import read_raw_tables
 from bankmarts.streaming import marts, partials
 from tests.conftest import assert_same_rows, raw_dir
+from tests.test_plans_and_laws import plan_text
 
 AS_OF = "2025-01-15"
 PARTS = 4
@@ -145,3 +146,27 @@ def test_unreadable_partials_raise(spark, scratch):
     Path(scratch, "log", "batch_id=0", "part-0.parquet").write_text("made up for this test: not Parquet")
     with pytest.raises(Exception, match="(?i)parquet|read"):
         partials.read_log(spark, f"{scratch}/log", StructType()).collect()
+
+
+def test_streamed_transactions_are_not_sorted_for_their_accounts(spark, scratch, landing, monkeypatch):
+    """Sorting would hold a join partition's transactions in memory; a hash table holds only its accounts."""
+    source = raw_dir("sf0.01")
+    raw = read_raw_tables(spark, source)
+    land(landing, source, range(0, 1))
+    plans = []
+
+    def keep_plan(rows, folder, batch_id):
+        rows.collect()
+        plans.append(plan_text(rows))
+
+    monkeypatch.setattr(marts, "write_batch", keep_plan)
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stream = marts.read_transaction_stream(spark, str(landing), "movimenti-*.parquet")
+        run(marts.stream_enriched_transactions, stream, raw.conti, raw.clienti, marts.StreamFolders(f"{scratch}/plans"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    final = plans[0][: plans[0].index("Initial Plan")]
+    assert "ShuffledHashJoin" in final and "SortMergeJoin" not in final
+    assert spark.conf.get("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold") != marts.HASHED_ACCOUNTS
