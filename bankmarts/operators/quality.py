@@ -3,7 +3,7 @@
 The marts trust keys and codes they cannot enforce.  These operators measure
 how far the raw tables depart from that trust, each with one pass over the
 large tables: references are checked on key counts reduced per value, and
-repeated rows are collapsed map-side before anything is grouped by key.
+rows are dealt out by key before equal ones are counted.
 """
 
 from __future__ import annotations
@@ -21,16 +21,21 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def _row_copies(table: DataFrame, key: str) -> DataFrame:
+    """Each distinct row (NULLs equal) with its number of ``copies``.
+
+    Most rows are unlike any other, so counting them where they are read would hold whole files in memory.
+    Dealt out by key first, no task holds more than its share of the distinct rows.
+    """
+    return table.repartition(key).groupBy(*table.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
 def key_profile(table: DataFrame, name: str, key: str) -> DataFrame:
     """One-row profile of ``table``: rows, distinct, NULL and repeated keys, repeated rows.
 
-    Equal rows are first counted with map-side partial aggregation, so even a
-    row loaded a huge number of times reaches the shuffle as one row per
-    input partition; the per-key step then sees only distinct rows.
+    Equal rows are counted first; the per-key step then sees only distinct rows.
     """
-    cols = table.columns
-    per_row = table.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    per_key = per_row.groupBy(key).agg(
+    per_key = _row_copies(table, key).groupBy(key).agg(
         F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
     )
@@ -130,14 +135,10 @@ def duplicate_transactions(movimenti: DataFrame) -> DataFrame:
     """Transaction ids stored in more than one row, with their distinct versions and statuses.
 
     ``num_versioni`` counts distinct rows (NULLs equal), so 1 means the id was
-    loaded twice; more means later versions, such as a new status.  Copies
-    collapse in a map-side partial aggregate before any shuffle, so however
-    many times a row was loaded, the per-id step sees one row per version.
+    loaded twice; more means later versions, such as a new status.
     """
-    cols = movimenti.columns
-    per_row = movimenti.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     return (
-        per_row.groupBy("movimento_id")
+        _row_copies(movimenti, "movimento_id").groupBy("movimento_id")
         .agg(
             F.sum("copies").alias("num_righe"),
             F.count(F.lit(1)).alias("num_versioni"),

@@ -57,6 +57,15 @@ def test_transactions_are_aggregated_per_account_before_the_join(spark):
     assert physical.rfind("HashAggregate") > join_at
 
 
+@pytest.mark.parametrize("name", ["duplicate_transactions", "raw_table_profile"])
+def test_rows_are_dealt_out_by_key_before_they_are_counted(spark, name):
+    """Counting whole rows where they are read would hold a file's rows in one task's memory."""
+    text = plan_text(getattr(jobs, name)(spark, raw_dir("sf0.01")))
+    physical = text[: text.index("\n\n")]
+    # The tree is printed from the result down to the scan.
+    assert physical.rfind("Exchange") > physical.rfind("HashAggregate") > 0
+
+
 def test_category_law_largest_spend_is_the_top_category(spark):
     raw = read_raw_tables(spark, raw_dir("sf0.01"))
     spend = customers.customer_category_spend(raw.movimenti, raw.conti, "2025-01-15")
